@@ -1,0 +1,21 @@
+"""Joining against lookup tables whose size is checked, not assumed."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from finpanel.defaults import BROADCAST_ROW_LIMIT
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when `df` has at most `max_rows` rows.  Reads at most
+    `max_rows + 1` rows, so the check stays cheap on a large input."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint `df` for a broadcast join only when its row count is proven to be
+    within `max_rows`; beyond that the planner keeps a shuffle join (and
+    adaptive execution may still convert it from runtime sizes)."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
