@@ -2,21 +2,40 @@
 
 `data_dir` is a folder holding the input tables as `<name>.parquet`.  Each
 function builds its result lazily from those tables and returns the
-DataFrame; only jobs that publish or check something run Spark actions.
+DataFrame; only jobs that publish something (tables, views, stream output)
+run Spark actions before returning.  Reports use their default parameters;
+the operators in `finpanel.operators` take the parameters explicitly.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from finpanel.functions.dates import parse_iso_date, period_days as days_between, quarter_start
+from finpanel.functions.finance import surrogate_key as row_key
+from finpanel.functions.periods import classify_period as period_type
+from finpanel.operators import ingest, panel, quality, quarantine, reports, resolve, screening, staging, tagging
+from finpanel.plans import warehouse as wh
 from finpanel.plans.models import Models
-from finpanel.sources.tables import Inputs
+from finpanel.session import job_folder
+from finpanel.sources import documents
+from finpanel.sources.sinks import save_table, write_parquet
+from finpanel.sources.tables import Inputs, scan_parquet, table_path
 
 
 def models(spark: SparkSession, data_dir: str) -> Models:
     return Models(Inputs(spark, data_dir))
 
 
+def default_warehouse(spark: SparkSession) -> wh.Warehouse:
+    """Published tables live under the session's shared work folder."""
+    return wh.Warehouse(job_folder(spark, "warehouse"))
+
+
+# ---- marts and staging models ------------------------------------------------
+
+
 def fct_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published company-by-quarter profitability fact."""
     return models(spark, data_dir).fct_profitability
@@ -35,3 +54,438 @@ def stg_sec_financials(spark: SparkSession, data_dir: str) -> DataFrame:
 def stg_fred_macro(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide quarterly macro table."""
     return models(spark, data_dir).stg_fred_macro
+
+
+def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company dimension."""
+    return models(spark, data_dir).dim_company
+
+
+# ---- tagging and filters -----------------------------------------------------
+
+
+def tag_concepts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw facts of mapped concepts with metric and priority, any taxonomy and unit."""
+    m = models(spark, data_dir)
+    return tagging.tag_concepts(m.reported_facts, m.concept_tags)
+
+
+def tag_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw long fact table."""
+    return models(spark, data_dir).tagged_facts
+
+
+def tag_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observations of catalogued series with the catalog's label."""
+    return models(spark, data_dir).tagged_series
+
+
+def filter_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw facts reported in US dollars."""
+    return tagging.filter_unit(models(spark, data_dir).reported_facts)
+
+
+def filter_observation_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Macro observations on or after the default start date."""
+    return tagging.filter_observation_start(models(spark, data_dir).macro_observations)
+
+
+# ---- staging steps -----------------------------------------------------------
+
+
+def drop_incomplete_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tagged facts with a value and a period end."""
+    return staging.drop_incomplete_facts(models(spark, data_dir).tagged_facts)
+
+
+def cast_fact_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed complete facts."""
+    return staging.cast_fact_columns(staging.drop_incomplete_facts(models(spark, data_dir).tagged_facts))
+
+
+def period_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length in days of each raw fact's reporting window."""
+    facts = models(spark, data_dir).reported_facts
+    return facts.select(
+        "cik", "accn", "start", "end",
+        days_between(parse_iso_date("start"), parse_iso_date("end")).alias("period_days"),
+    )
+
+
+def classify_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Period type of each raw fact's reporting window."""
+    facts = models(spark, data_dir).reported_facts
+    days = days_between(parse_iso_date("start"), parse_iso_date("end"))
+    return facts.select(
+        "cik", "accn", "concept", "start", "end", days.alias("period_days"), period_type(days).alias("period_type")
+    )
+
+
+def quarter_of_period_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar quarter of each raw fact's period end."""
+    facts = models(spark, data_dir).reported_facts
+    return facts.select("cik", "accn", "end", quarter_start(parse_iso_date("end")).alias("quarter_start"))
+
+
+def clean_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Macro observations without missing markers, read leniently."""
+    return staging.clean_observations(models(spark, data_dir).macro_observations)
+
+
+def resample_quarterly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly mean per series, every series kept."""
+    return staging.resample_quarterly(staging.clean_observations(models(spark, data_dir).macro_observations))
+
+
+def pivot_macro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarterly means of catalogued series, one column per measure."""
+    m = models(spark, data_dir)
+    quarterly = staging.resample_quarterly(staging.clean_observations(m.tagged_series))
+    return staging.pivot_macro(quarterly, m.series_catalog)
+
+
+# ---- resolution --------------------------------------------------------------
+
+
+def resolve_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One staged fact per company, quarter, metric and period type."""
+    return resolve.resolve_facts(models(spark, data_dir).stg_sec_financials)
+
+
+def filter_flow_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved standalone-quarter income-statement facts."""
+    return resolve.filter_flow_facts(resolve.resolve_facts(models(spark, data_dir).stg_sec_financials))
+
+
+def filter_balance_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved point-in-time balance-sheet facts."""
+    return resolve.filter_balance_facts(resolve.resolve_facts(models(spark, data_dir).stg_sec_financials))
+
+
+def union_flow_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved flow and balance facts in one long table."""
+    return panel.panel_long_facts(models(spark, data_dir).stg_sec_financials)
+
+
+def competing_fact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolution groups with more than one candidate fact."""
+    return resolve.competing_fact_groups(models(spark, data_dir).stg_sec_financials)
+
+
+def restatement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts whose value changed across filings."""
+    return resolve.restatement_report(models(spark, data_dir).stg_sec_financials)
+
+
+def derive_q4_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fourth-quarter flows as annual minus nine-month figures."""
+    return resolve.derive_q4_flows(resolve.resolve_facts(models(spark, data_dir).stg_sec_financials))
+
+
+# ---- panel steps -------------------------------------------------------------
+
+
+def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.pivot_metrics(panel.panel_long_facts(models(spark, data_dir).stg_sec_financials))
+
+
+def pivot_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved facts pivoted to one row per company and quarter."""
+    return _wide(spark, data_dir).select(*panel.PIVOT_COLUMNS)
+
+
+def year_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar year and quarter number of each panel row."""
+    return _wide(spark, data_dir).select(
+        "company_id", "quarter_start", F.year("quarter_start").alias("year"), F.quarter("quarter_start").alias("quarter")
+    )
+
+
+def derived_gross_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported gross profit, else revenue minus cost, per panel row."""
+    return panel.add_measures(_wide(spark, data_dir)).select("company_id", "quarter_start", "gross_profit")
+
+
+def margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross, operating and net margin per panel row."""
+    return panel.add_measures(_wide(spark, data_dir)).select(
+        "company_id", "quarter_start", "gross_margin", "operating_margin", "net_margin"
+    )
+
+
+def surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact's row key per panel row."""
+    return _wide(spark, data_dir).select(
+        "company_id", "quarter_start", row_key(F.col("company_id"), F.col("quarter_start")).alias("profitability_id")
+    )
+
+
+def revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-based revenue growth per panel row."""
+    return panel.revenue_yoy(_wide(spark, data_dir)).select("company_id", "quarter_start", "revenue_yoy")
+
+
+def calendar_revenue_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue growth against the same calendar quarter a year earlier."""
+    return panel.calendar_revenue_yoy(_wide(spark, data_dir))
+
+
+def join_macro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Macro values of the exact quarter per panel row."""
+    m = models(spark, data_dir)
+    return panel.join_macro(_wide(spark, data_dir), m.stg_fred_macro).select(
+        "company_id", "quarter_start", *panel.MACRO_MEASURES
+    )
+
+
+def join_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company attributes per panel row; unknown companies dropped."""
+    m = models(spark, data_dir)
+    return panel.join_company(m.int_quarterly_metrics, m.dim_company).select(
+        "company_id", "quarter_start", "company_name", "ticker", "strategy"
+    )
+
+
+# ---- reports -----------------------------------------------------------------
+
+
+def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models(spark, data_dir).fct_profitability
+
+
+def filter_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact over its default (full) year range."""
+    return reports.filter_year_range(_fact(spark, data_dir))
+
+
+def distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years present in the fact, ascending."""
+    return reports.distinct_years(_fact(spark, data_dir))
+
+
+def ordered_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact in reading order."""
+    return reports.ordered_fact(_fact(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First twenty rows of the ordered fact."""
+    return reports.preview_rows(_fact(spark, data_dir))
+
+
+def latest_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's latest fact row."""
+    return reports.latest_quarter(reports.filter_year_range(_fact(spark, data_dir)))
+
+
+def has_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each company's latest quarter has its prior-year quarter."""
+    fact = reports.filter_year_range(_fact(spark, data_dir))
+    return reports.has_prior_year(reports.latest_quarter(fact), fact).select("company_id", "quarter_start", "has_prior")
+
+
+def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-company KPI snapshot over all years."""
+    return reports.kpi_snapshot(reports.filter_year_range(_fact(spark, data_dir)))
+
+
+def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Display text of the KPI snapshot."""
+    return reports.format_kpis(kpi_snapshot(spark, data_dir))
+
+
+def margin_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating margin per company and quarter."""
+    return reports.margin_series(_fact(spark, data_dir))
+
+
+def revenue_billions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue in billions per company and quarter."""
+    return reports.revenue_billions(_fact(spark, data_dir))
+
+
+def quarter_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readable quarter label per fact row."""
+    return reports.quarter_labels(_fact(spark, data_dir))
+
+
+def macro_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPI per quarter of the fact."""
+    return reports.macro_by_quarter(_fact(spark, data_dir))
+
+
+def macro_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating margins of every company next to CPI, in long form."""
+    m = models(spark, data_dir)
+    return reports.macro_overlay(reports.filter_year_range(m.fct_profitability), m.series_catalog)
+
+
+def margin_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating-margin gap per peer pair and common quarter."""
+    m = models(spark, data_dir)
+    return reports.pair_margins(m.fct_profitability, m.inputs.peer_pairs)
+
+
+def widest_margin_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Widest operating-margin gap per peer pair."""
+    return reports.widest_margin_gap(margin_gap(spark, data_dir))
+
+
+def pivot_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operating margin per quarter for the first peer pair's companies, one
+    column each."""
+    m = models(spark, data_dir)
+    first = m.inputs.peer_pairs.orderBy("pair_id").select("company_a", "company_b").first()
+    ids = [c for c in (first or ()) if c is not None]
+    return reports.pivot_companies(m.fct_profitability, ids)
+
+
+def margin_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of each company's operating margin over time."""
+    return reports.margin_stability(reports.filter_year_range(_fact(spark, data_dir)))
+
+
+def peer_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of operating margin across companies per quarter."""
+    return reports.peer_margin_quantiles(_fact(spark, data_dir))
+
+
+# ---- quality -----------------------------------------------------------------
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return quality.check_not_null(m.dim_company, m.fct_profitability)
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return quality.check_unique(m.dim_company, m.fct_profitability)
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_values(models(spark, data_dir).dim_company)
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return quality.check_relationships(m.fct_profitability, m.int_quarterly_metrics, m.dim_company)
+
+
+def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_accepted_range(_fact(spark, data_dir))
+
+
+def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return ingest.check_coverage(m.companies, m.series_catalog, m.tagged_facts, m.tagged_series)
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten checks with counts and PASS/FAIL.  The batch runner
+    (`python -m finpanel check`) fails after printing when one fails."""
+    m = models(spark, data_dir)
+    return quality.quality_report(m.dim_company, m.fct_profitability)
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    m = models(spark, data_dir)
+    return ingest.row_counts(
+        m.tagged_facts,
+        m.tagged_series,
+        {"reported_facts": m.reported_facts, "macro_observations": m.macro_observations},
+    )
+
+
+# ---- screening and validation ------------------------------------------------
+
+
+def screen_sql_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.screen_sql_log(Inputs(spark, data_dir).query_log)
+
+
+def strip_code_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.strip_code_fences_log(Inputs(spark, data_dir).query_log)
+
+
+def strip_sql_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return screening.strip_sql_comments_log(Inputs(spark, data_dir).query_log)
+
+
+def quarantine_raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine raw facts that staging would drop or misread: write them to
+    their own table, print counts per reason, return the table."""
+    target = default_warehouse(spark)
+    target.ensure(spark, target.raw_namespace)
+    rows = quarantine.quarantine_raw_facts(Inputs(spark, data_dir).reported_facts)
+    written = save_table(rows, *target.table(target.raw_namespace, "quarantined_facts"))
+    for r in quarantine.quarantine_counts(written).orderBy("reason").collect():
+        print(f"{r['reason']}: {r['row_count']}")
+    return written
+
+
+# ---- sources and sinks -------------------------------------------------------
+
+
+def scan_raw_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan_parquet(spark, table_path(data_dir, "reported_facts"))
+
+
+def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.flatten_company_facts(Inputs(spark, data_dir).landed_files)
+
+
+def flatten_series_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return documents.flatten_series_observations(Inputs(spark, data_dir).landed_files)
+
+
+def ingest_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return ingest.ingest_company_facts(i.landed_files, i.concept_tags, i.companies)
+
+
+def ingest_macro_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return ingest.ingest_macro_series(i.landed_files, i.series_catalog)
+
+
+def stack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = Inputs(spark, data_dir)
+    return ingest.stack_sources(i.reported_facts, i.landed_files)
+
+
+def sink_raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the raw long fact table as Parquet (replacing the folder) and
+    return what reads back."""
+    return write_parquet(models(spark, data_dir).tagged_facts, job_folder(spark, "raw_facts"))
+
+
+def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wh.load_raw_tables(spark, data_dir, default_warehouse(spark))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish views and mart tables, run the checks (reporting failures as
+    warnings here; the batch runner fails on them) and return the fact."""
+    return wh.build_warehouse(models(spark, data_dir), default_warehouse(spark), fail_on_check_failure=False)
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild from landed documents and return the quality report (failures
+    reported as warnings here; the batch runner fails on them)."""
+    return wh.full_refresh(Inputs(spark, data_dir), default_warehouse(spark), fail_on_check_failure=False)
+
+
+ADHOC_EXAMPLE_SQL = """
+SELECT company_id, year, count(*) AS quarters, avg(gross_margin) AS avg_gross_margin,
+       avg(operating_margin) AS avg_operating_margin
+FROM fct_profitability
+WHERE year IS NOT NULL
+GROUP BY company_id, year
+"""
+
+
+def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = ADHOC_EXAMPLE_SQL) -> DataFrame:
+    """Run a SELECT over the marts (by default: margins per company and year)."""
+    m = models(spark, data_dir)
+    return wh.adhoc_sql(spark, sql, {"fct_profitability": m.fct_profitability, "dim_company": m.dim_company})

@@ -19,8 +19,9 @@ from finpanel.sources.tables import Inputs
 class Models:
     """Raw tables -> staging -> panel -> marts.
 
-    `reported_facts` and `macro_observations` default to the input tables; a
-    refresh from landed documents passes its freshly landed raw tables.
+    `reported_facts` and `macro_observations` default to the input tables.  A
+    refresh from landed documents passes its landed raw tables, which are
+    already tagged, as `tagged_facts` and `tagged_series`.
     """
 
     def __init__(
@@ -28,10 +29,14 @@ class Models:
         inputs: Inputs,
         reported_facts: DataFrame | None = None,
         macro_observations: DataFrame | None = None,
+        tagged_facts: DataFrame | None = None,
+        tagged_series: DataFrame | None = None,
     ) -> None:
         self.inputs = inputs
         self._reported_facts = reported_facts
         self._macro_observations = macro_observations
+        self._tagged_facts = tagged_facts
+        self._tagged_series = tagged_series
 
     @cached_property
     def reported_facts(self) -> DataFrame:
@@ -58,11 +63,15 @@ class Models:
     @cached_property
     def tagged_facts(self) -> DataFrame:
         """Raw long fact table: dollar us-gaap facts of mapped concepts of known filers."""
+        if self._tagged_facts is not None:
+            return self._tagged_facts
         return tag_companies(self.reported_facts, self.concept_tags, self.companies)
 
     @cached_property
     def tagged_series(self) -> DataFrame:
         """Raw long macro table: observations of catalogued series."""
+        if self._tagged_series is not None:
+            return self._tagged_series
         return tag_series(self.macro_observations, self.series_catalog)
 
     @cached_property
