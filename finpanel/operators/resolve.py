@@ -11,17 +11,23 @@ RESOLVE_KEYS = ("company_id", "quarter_start", "metric", "period_type")
 
 LONG_COLUMNS = ("company_id", "quarter_start", "metric", "value")
 
+# Deterministic order among facts equal on every preference key.
+TIE_BREAK_COLUMNS = ("concept", "form", "fp", "fy", "company_name", "cik")
+
 
 def resolve_order() -> list[Column]:
     """Preference among facts of one group: the preferred tag (lowest
     priority number) first, then the latest filing, the latest period end,
-    the greatest value and the latest period start; NULL loses at every step."""
+    the greatest value and the latest period start; NULL loses at every step.
+    Facts still tied are ordered by their descriptive columns, so a rebuild
+    always keeps the same one."""
     return [
         F.col("concept_priority").asc_nulls_last(),
         F.col("filed").desc_nulls_last(),
         F.col("period_end").desc_nulls_last(),
         F.col("value").desc_nulls_last(),
         F.col("period_start").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS],
     ]
 
 
