@@ -489,3 +489,26 @@ def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = ADHOC_EXAMPLE_SQL)
     """Run a SELECT over the marts (by default: margins per company and year)."""
     m = models(spark, data_dir)
     return wh.adhoc_sql(spark, sql, {"fct_profitability": m.fct_profitability, "dim_company": m.dim_company})
+
+
+# ---- streaming -----------------------------------------------------------------
+
+
+def streaming_sql_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the query log as a stream into an append-only verdict table
+    (resuming from saved progress) and return the verdicts."""
+    from finpanel.streaming.sql_screen import ScreenStream, screen_available
+
+    source = table_path(data_dir, "query_log")
+    stream = ScreenStream.for_source(job_folder(spark, "streams", "sql_screen"), source)
+    return screen_available(spark, source, stream)
+
+
+def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maintain the profitability fact from raw facts read as a stream
+    (resuming from saved progress) and return the maintained table."""
+    from finpanel.streaming.fact_refresh import FactRefresh, refresh_available
+
+    source = table_path(data_dir, "reported_facts")
+    refresh = FactRefresh.for_source(job_folder(spark, "streams", "fact_refresh"), source)
+    return refresh_available(spark, source, Inputs(spark, data_dir), refresh)
