@@ -63,8 +63,13 @@ def preview_rows(fact: DataFrame, n: int = 20) -> DataFrame:
 
 def latest_quarter(fact: DataFrame) -> DataFrame:
     """Each company's row with the greatest quarter (a NULL quarter only when
-    the company has no dated row).  Planned as a per-company window top-1."""
-    w = Window.partitionBy("company_id").orderBy(F.col("quarter_start").desc_nulls_last())
+    the company has no dated row).  Planned as a per-company window top-1;
+    rows of one quarter that differ in company attributes are ordered by them,
+    so the pick is stable."""
+    w = Window.partitionBy("company_id").orderBy(
+        F.col("quarter_start").desc_nulls_last(),
+        *[F.col(c).asc_nulls_last() for c in ("company_name", "ticker", "strategy")],
+    )
     return fact.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 

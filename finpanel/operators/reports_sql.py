@@ -6,7 +6,10 @@ FACT_FILTERED_CTES = PANEL_CTES + """,
 fact AS (SELECT * FROM fct_profitability WHERE year IS NOT NULL),
 latest AS (
     SELECT * FROM fact
-    QUALIFY row_number() OVER (PARTITION BY company_id ORDER BY quarter_start DESC NULLS LAST) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY company_id
+        ORDER BY quarter_start DESC NULLS LAST, company_name ASC NULLS LAST, ticker ASC NULLS LAST,
+                 strategy ASC NULLS LAST) = 1
 ),
 flagged AS (
     SELECT l.*, EXISTS (
