@@ -12,10 +12,16 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
 def parse_iso_date(text: ColumnOrName) -> Column:
-    """Read `yyyy-mm-dd` text as a date; NULL for NULL text or an impossible
-    date such as `2019-06-31` (never an error, whatever the ANSI setting)."""
-    return F.try_to_date(_col(text), "yyyy-MM-dd")
+    """Read `yyyy-mm-dd` text as a date; NULL for NULL text, another layout
+    or an impossible date such as `2019-06-31` (never an error, whatever the
+    ANSI setting).  The layout test keeps the cast strict; the cast itself is
+    Spark's fast date parser rather than a pattern formatter."""
+    c = _col(text)
+    return F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("date"))
 
 
 def period_days(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -19,8 +19,16 @@ UNICODE_SPACE = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
+# The same characters as a plain string, for trimming.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 # Plain ASCII white space: spaces, tabs, newlines and carriage returns.
 ASCII_SPACE = r"[ \t\n\r]"
+ASCII_SPACE_CHARS = " \t\n\r"
 
 # One left-to-right pass: a line comment up to (not including) the newline,
 # or the shortest block comment, across lines.  An unclosed `/*` never matches.
@@ -32,8 +40,9 @@ REASON_NOT_SELECT = "Query must start with SELECT or WITH."
 REASON_OK = "ok"
 
 
-def strip_outer_whitespace(text: Column, space: str = UNICODE_SPACE) -> Column:
-    return F.regexp_replace(text, rf"\A{space}+|{space}+\z", "")
+def strip_outer_whitespace(text: Column, chars: str = UNICODE_SPACE_CHARS) -> Column:
+    """Remove every leading and trailing character of `chars`."""
+    return F.btrim(text, F.lit(chars))
 
 
 def strip_sql_comments(text: Column) -> Column:
@@ -48,12 +57,12 @@ def _after_first_newline(s: Column) -> Column:
 def strip_code_fences(text: Column) -> Column:
     """Remove a Markdown code fence (and a leading `sql` tag line) around a
     query text; texts without a leading fence only lose outer white space."""
-    s = strip_outer_whitespace(text, ASCII_SPACE)
+    s = strip_outer_whitespace(text, ASCII_SPACE_CHARS)
     inner = F.regexp_replace(s, r"\A`+|`+\z", "")
     untagged = F.when(
         F.lower(inner).startswith("sql") & inner.contains("\n"), _after_first_newline(inner)
     ).otherwise(inner)
-    return strip_outer_whitespace(F.when(s.startswith("```"), untagged).otherwise(s), ASCII_SPACE)
+    return strip_outer_whitespace(F.when(s.startswith("```"), untagged).otherwise(s), ASCII_SPACE_CHARS)
 
 
 def statement_body(text: Column) -> Column:
@@ -70,18 +79,12 @@ def forbidden_words(body: Column, words=FORBIDDEN_SQL_WORDS) -> Column:
     return F.array_sort(hits)
 
 
-def screen_reason(text: Column, words=FORBIDDEN_SQL_WORDS) -> Column:
-    """Reason of the first screening rule a query text breaks, else `ok`.
-
-    1. NULL or only white space; 2. a `;` other than one final one, after
-    comments are replaced; 3. not starting with `select` or `with` (a prefix
-    test, case-insensitive); 4. a forbidden statement word.
-    """
-    body = statement_body(text)
+def reason_from_body(text: Column, body: Column, words=FORBIDDEN_SQL_WORDS) -> Column:
+    """The screening rules given a text and its `statement_body`."""
     lowered = F.lower(body)
     hits = forbidden_words(body, words)
     return (
-        F.when(text.isNull() | text.rlike(rf"\A{UNICODE_SPACE}*\z"), F.lit(REASON_EMPTY))
+        F.when(text.isNull() | (strip_outer_whitespace(text) == F.lit("")), F.lit(REASON_EMPTY))
         .when(body.contains(";"), F.lit(REASON_MULTIPLE))
         .when(~(lowered.startswith("select") | lowered.startswith("with")), F.lit(REASON_NOT_SELECT))
         .when(
@@ -90,3 +93,15 @@ def screen_reason(text: Column, words=FORBIDDEN_SQL_WORDS) -> Column:
         )
         .otherwise(F.lit(REASON_OK))
     )
+
+
+def screen_reason(text: Column, words=FORBIDDEN_SQL_WORDS) -> Column:
+    """Reason of the first screening rule a query text breaks, else `ok`.
+
+    1. NULL or only white space; 2. a `;` other than one final one, after
+    comments are replaced; 3. not starting with `select` or `with` (a prefix
+    test, case-insensitive); 4. a forbidden statement word.  On a DataFrame
+    prefer `finpanel.operators.screening.screen_sql`, which computes the
+    cleaned body once per row.
+    """
+    return reason_from_body(text, statement_body(text), words)

@@ -7,11 +7,19 @@ from pyspark.sql import functions as F
 
 from finpanel.defaults import BROADCAST_ROW_LIMIT
 
+# Proven checks per (session, plan, input files, limit): a lookup used by
+# several steps of one build is counted once.
+_checked: dict[tuple, bool] = {}
+
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when `df` has at most `max_rows` rows.  Reads at most
-    `max_rows + 1` rows, so the check stays cheap on a large input."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    `max_rows + 1` rows, so the check stays cheap on a large input.  The
+    answer is remembered for the same analyzed plan over the same files."""
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

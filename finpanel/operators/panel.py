@@ -74,22 +74,27 @@ def add_measures(wide: DataFrame) -> DataFrame:
     """Calendar year and quarter, derived gross profit and the three margins."""
     revenue = F.col("revenue")
     gross = derived_gross_profit(F.col("gross_profit_reported"), revenue, F.col("cost_of_revenue"))
-    return (
-        wide.withColumn("year", year_of("quarter_start"))
-        .withColumn("quarter", quarter_of("quarter_start"))
-        .withColumn("gross_profit", gross)
-        .withColumn("gross_margin", margin(F.col("gross_profit"), revenue))
-        .withColumn("operating_margin", margin(F.col("operating_income"), revenue))
-        .withColumn("net_margin", margin(F.col("net_income"), revenue))
+    return wide.select(
+        "*",
+        year_of("quarter_start").alias("year"),
+        quarter_of("quarter_start").alias("quarter"),
+        gross.alias("gross_profit"),
+        margin(gross, revenue).alias("gross_margin"),
+        margin(F.col("operating_income"), revenue).alias("operating_margin"),
+        margin(F.col("net_income"), revenue).alias("net_margin"),
     )
 
 
 def join_macro(panel: DataFrame, macro: DataFrame, measures=MACRO_MEASURES) -> DataFrame:
     """Attach the macro columns of the exact same quarter (left join, no
-    carry-forward; a NULL quarter matches nothing).  The macro table has one
-    row per calendar quarter, so its broadcast stays small at any scale."""
+    carry-forward; a NULL quarter matches nothing).
+
+    The macro table is grouped by calendar quarter of a `yyyy-mm-dd` date, so
+    it has at most 4 rows per year of four-digit years (under 40,000 rows of
+    six numbers) however large the observations grow: its broadcast is
+    bounded by construction and needs no runtime check."""
     quarterly = macro.select("quarter_start", *measures).where(F.col("quarter_start").isNotNull())
-    return panel.join(bounded_broadcast(quarterly), "quarter_start", "left")
+    return panel.join(F.broadcast(quarterly), "quarter_start", "left")
 
 
 def int_quarterly_metrics(staged: DataFrame, macro: DataFrame) -> DataFrame:

@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.defaults import FORBIDDEN_SQL_WORDS
-from finpanel.functions.sqltext import REASON_OK, screen_reason, strip_code_fences, strip_sql_comments
+from finpanel.functions.sqltext import (
+    REASON_OK,
+    reason_from_body,
+    statement_body,
+    strip_code_fences,
+    strip_sql_comments,
+)
 
 
 def strip_code_fences_log(log: DataFrame) -> DataFrame:
@@ -24,9 +30,16 @@ def strip_sql_comments_log(log: DataFrame) -> DataFrame:
 
 
 def screen_sql(log: DataFrame, text_column: str = "sql_text", words=FORBIDDEN_SQL_WORDS) -> DataFrame:
-    """Add `ok` and `reason`: the first screening rule a text breaks."""
-    reason = screen_reason(F.col(text_column), words)
-    return log.withColumn("reason", reason).withColumn("ok", F.col("reason") == F.lit(REASON_OK))
+    """Add `ok` and `reason`: the first screening rule a text breaks.  The
+    cleaned body is its own projection, so each row strips comments once."""
+    text = F.col(text_column)
+    with_body = log.withColumn("_body", statement_body(text))
+    reason = reason_from_body(text, F.col("_body"), words)
+    return (
+        with_body.withColumn("reason", reason)
+        .withColumn("ok", F.col("reason") == F.lit(REASON_OK))
+        .drop("_body")
+    )
 
 
 def screen_sql_log(log: DataFrame) -> DataFrame:

@@ -40,7 +40,9 @@ class Models:
 
     @cached_property
     def reported_facts(self) -> DataFrame:
-        return self._reported_facts if self._reported_facts is not None else self.inputs.reported_facts
+        if self._reported_facts is not None:
+            return self._reported_facts
+        return self.inputs.reported_facts
 
     @cached_property
     def macro_observations(self) -> DataFrame:
