@@ -10,6 +10,7 @@ import pytest
 
 from finpanel import jobs
 from finpanel.operators import (
+    ingest_sql,
     panel_sql,
     quality_sql,
     quarantine_sql,
@@ -82,6 +83,13 @@ CASES = {
     "strip_code_fences": screening_sql.STRIP_CODE_FENCES_SQL,
     "strip_sql_comments": screening_sql.STRIP_SQL_COMMENTS_SQL,
     "quarantine_raw_facts": quarantine_sql.QUARANTINE_RAW_FACTS_SQL,
+    "flatten_company_facts": ingest_sql.FLATTEN_COMPANY_FACTS_SQL,
+    "flatten_series_observations": ingest_sql.FLATTEN_SERIES_OBSERVATIONS_SQL,
+    "ingest_company_facts": ingest_sql.INGEST_COMPANY_FACTS_SQL,
+    "ingest_macro_series": ingest_sql.INGEST_MACRO_SERIES_SQL,
+    "stack_sources": ingest_sql.STACK_SOURCES_SQL,
+    "load_raw_tables": ingest_sql.LOAD_RAW_TABLES_SQL,
+    "full_refresh": ingest_sql.FULL_REFRESH_SQL,
     "scan_raw_parquet": "SELECT * FROM reported_facts",
     "sink_raw_facts": tagging_sql.TAG_COMPANIES_SQL,
 }
