@@ -40,7 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     spark = build_session("finpanel", args.master)
-    target = wh.Warehouse(args.warehouse or job_folder(spark, "warehouse"))
+    target = wh.Warehouse(args.warehouse) if args.warehouse else jobs.default_warehouse(spark, args.data)
     inputs = Inputs(spark, args.data)
     try:
         if args.command == "build":

@@ -9,6 +9,8 @@ the operators in `finpanel.operators` take the parameters explicitly.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ from finpanel.plans import warehouse as wh
 from finpanel.plans.models import Models
 from finpanel.session import job_folder
 from finpanel.sources import documents
-from finpanel.sources.sinks import save_table, write_parquet
+from finpanel.sources.sinks import publish_view, save_table, write_parquet
 from finpanel.sources.tables import Inputs, scan_parquet, table_path
 
 
@@ -28,37 +30,48 @@ def models(spark: SparkSession, data_dir: str) -> Models:
     return Models(Inputs(spark, data_dir))
 
 
-def default_warehouse(spark: SparkSession) -> wh.Warehouse:
-    """Published tables live under the session's shared work folder."""
-    return wh.Warehouse(job_folder(spark, "warehouse"))
+def default_warehouse(spark: SparkSession, data_dir: str, purpose: str = "build") -> wh.Warehouse:
+    """Published tables live under the session's shared work folder, in a
+    folder of their own per data folder and purpose, so building one data
+    folder never overwrites what another build returned."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return wh.Warehouse(job_folder(spark, "warehouse", purpose, key))
 
 
 # ---- marts and staging models ------------------------------------------------
 
 
+def _publish_table(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    target = default_warehouse(spark, data_dir)
+    target.ensure(spark, target.marts_namespace)
+    return save_table(df, *target.table(target.marts_namespace, name))
+
+
 def fct_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published company-by-quarter profitability fact."""
-    return models(spark, data_dir).fct_profitability
+    """The company-by-quarter profitability fact, written as a table
+    (replacing it) and read back."""
+    return _publish_table(spark, data_dir, models(spark, data_dir).fct_profitability, "fct_profitability")
+
+
+def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company dimension, written as a table (replacing it) and read back."""
+    return _publish_table(spark, data_dir, models(spark, data_dir).dim_company, "dim_company")
 
 
 def int_quarterly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Company-by-quarter panel before company attributes are attached."""
-    return models(spark, data_dir).int_quarterly_metrics
+    """Company-by-quarter panel before company attributes are attached,
+    published as a replaceable view."""
+    return publish_view(models(spark, data_dir).int_quarterly_metrics, "int_quarterly_metrics")
 
 
 def stg_sec_financials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, classified staging facts."""
-    return models(spark, data_dir).stg_sec_financials
+    """Typed, classified staging facts, published as a replaceable view."""
+    return publish_view(models(spark, data_dir).stg_sec_financials, "stg_sec_financials")
 
 
 def stg_fred_macro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Wide quarterly macro table."""
-    return models(spark, data_dir).stg_fred_macro
-
-
-def dim_company(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The company dimension."""
-    return models(spark, data_dir).dim_company
+    """Wide quarterly macro table, published as a replaceable view."""
+    return publish_view(models(spark, data_dir).stg_fred_macro, "stg_fred_macro")
 
 
 # ---- tagging and filters -----------------------------------------------------
@@ -415,7 +428,7 @@ def strip_sql_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine raw facts that staging would drop or misread: write them to
     their own table, print counts per reason, return the table."""
-    target = default_warehouse(spark)
+    target = default_warehouse(spark, data_dir)
     target.ensure(spark, target.raw_namespace)
     rows = quarantine.quarantine_raw_facts(Inputs(spark, data_dir).reported_facts)
     written = save_table(rows, *target.table(target.raw_namespace, "quarantined_facts"))
@@ -432,7 +445,16 @@ def scan_raw_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents.flatten_company_facts(Inputs(spark, data_dir).landed_files)
+    """Current company-facts documents flattened to us-gaap observations;
+    unparseable documents are set aside, with their path, in a table."""
+    landed = Inputs(spark, data_dir).landed_files
+    target = default_warehouse(spark, data_dir)
+    target.ensure(spark, target.raw_namespace)
+    parsed = documents.parse_documents(
+        documents.latest_documents(landed, documents.COMPANY_FACTS_PREFIX), documents.COMPANY_FACTS_SCHEMA
+    )
+    save_table(documents.unparseable_documents(parsed), *target.table(target.raw_namespace, "unparseable_documents"))
+    return documents.flatten_company_facts(landed)
 
 
 def flatten_series_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -440,13 +462,15 @@ def flatten_series_observations(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def ingest_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
-    return ingest.ingest_company_facts(i.landed_files, i.concept_tags, i.companies)
+    """Land company-facts documents as the raw fact table (written, with bad
+    documents set aside and counts per company printed) and return it."""
+    return wh.land_company_facts(Inputs(spark, data_dir), default_warehouse(spark, data_dir, "ingest"))
 
 
 def ingest_macro_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = Inputs(spark, data_dir)
-    return ingest.ingest_macro_series(i.landed_files, i.series_catalog)
+    """Land series documents as the raw macro table (written, with counts
+    per series printed) and return it."""
+    return wh.land_macro_series(Inputs(spark, data_dir), default_warehouse(spark, data_dir, "ingest"))
 
 
 def stack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,19 +485,19 @@ def sink_raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wh.load_raw_tables(spark, data_dir, default_warehouse(spark))
+    return wh.load_raw_tables(spark, data_dir, default_warehouse(spark, data_dir))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish views and mart tables, run the checks (reporting failures as
     warnings here; the batch runner fails on them) and return the fact."""
-    return wh.build_warehouse(models(spark, data_dir), default_warehouse(spark), fail_on_check_failure=False)
+    return wh.build_warehouse(models(spark, data_dir), default_warehouse(spark, data_dir), fail_on_check_failure=False)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild from landed documents and return the quality report (failures
     reported as warnings here; the batch runner fails on them)."""
-    return wh.full_refresh(Inputs(spark, data_dir), default_warehouse(spark), fail_on_check_failure=False)
+    return wh.full_refresh(Inputs(spark, data_dir), default_warehouse(spark, data_dir, "refresh"), fail_on_check_failure=False)
 
 
 ADHOC_EXAMPLE_SQL = """

@@ -19,6 +19,13 @@ from finpanel.operators.ingest import ingest_company_facts, ingest_macro_series
 from finpanel.operators.quality import enforce_quality, format_report, quality_report
 from finpanel.operators.screening import screen_sql
 from finpanel.plans.models import Models
+from finpanel.sources.documents import (
+    COMPANY_FACTS_PREFIX,
+    COMPANY_FACTS_SCHEMA,
+    latest_documents,
+    parse_documents,
+    unparseable_documents,
+)
 from finpanel.sources.sinks import ensure_namespace, publish_view, save_table
 from finpanel.sources.tables import Inputs, scan_parquet, table_path
 
@@ -103,20 +110,43 @@ def build_warehouse(models: Models, warehouse: Warehouse, fail_on_check_failure:
     return fact
 
 
-def full_refresh(inputs: Inputs, warehouse: Warehouse, fail_on_check_failure: bool = True) -> DataFrame:
-    """End-to-end rebuild from landed documents: land both raw tables from
-    `landed_files`, build and publish the marts over them, and return the
-    quality report (printed, and failing the job when a check failed)."""
+def land_company_facts(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Land the company-facts documents as the raw fact table (replacing it),
+    set unparseable documents aside with their path, print row counts per
+    company and return the landed table."""
     spark = inputs.spark
     warehouse.ensure(spark, warehouse.raw_namespace)
+    parsed = parse_documents(latest_documents(inputs.landed_files, COMPANY_FACTS_PREFIX), COMPANY_FACTS_SCHEMA)
+    save_table(unparseable_documents(parsed), *warehouse.table(warehouse.raw_namespace, "unparseable_documents"))
     facts = save_table(
         ingest_company_facts(inputs.landed_files, inputs.concept_tags, inputs.companies),
         *warehouse.table(warehouse.raw_namespace, "landed_facts"),
     )
+    for row in facts.groupBy("company_id").count().orderBy("company_id").collect():
+        print(f"company {row['company_id']}: {row['count']} rows")
+    return facts
+
+
+def land_macro_series(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
+    """Land the series documents as the raw macro table (replacing it), print
+    row counts per series and return the landed table."""
+    spark = inputs.spark
+    warehouse.ensure(spark, warehouse.raw_namespace)
     macro = save_table(
         ingest_macro_series(inputs.landed_files, inputs.series_catalog),
         *warehouse.table(warehouse.raw_namespace, "landed_macro"),
     )
+    for row in macro.groupBy("series_id").count().orderBy("series_id").collect():
+        print(f"series {row['series_id']}: {row['count']} rows")
+    return macro
+
+
+def full_refresh(inputs: Inputs, warehouse: Warehouse, fail_on_check_failure: bool = True) -> DataFrame:
+    """End-to-end rebuild from landed documents: land both raw tables from
+    `landed_files`, build and publish the marts over them, and return the
+    quality report (printed, and failing the job when a check failed)."""
+    facts = land_company_facts(inputs, warehouse)
+    macro = land_macro_series(inputs, warehouse)
     models = Models(inputs, tagged_facts=facts, tagged_series=macro)
     dim, fact = publish_models(models, warehouse)
     return run_checks(dim, fact, fail_on_check_failure)

@@ -126,12 +126,25 @@ def series_id_from_path(path: str = "path"):
     return F.regexp_extract(F.col(path), r"([^/]+)\.json$", 1)
 
 
+def _explode_parsed(parsed: DataFrame, column: str, *names: str, keep=("path",)) -> DataFrame:
+    """Explode a collection of the parsed document.
+
+    An outer generator is used and its padding row (NULL position) dropped:
+    an inner generator would make the optimizer add a non-empty test on the
+    collection below the projection, parsing every body a second time."""
+    return (
+        parsed.select(*keep, F.posexplode_outer(column).alias("_pos", *names))
+        .where(F.col("_pos").isNotNull())
+        .drop("_pos")
+    )
+
+
 def flatten_facts(parsed: DataFrame, taxonomy: str | None = None) -> DataFrame:
     """One row per observation of every taxonomy (or only `taxonomy`),
     concept and unit: cik, taxonomy, concept, unit and the observation fields.
     Empty maps and arrays, and unparseable bodies, give no rows."""
-    by_taxonomy = parsed.select(
-        cik_from_path().alias("cik"), F.explode("doc.facts").alias("taxonomy", "concepts")
+    by_taxonomy = _explode_parsed(parsed, "doc.facts", "taxonomy", "concepts").select(
+        cik_from_path().alias("cik"), "taxonomy", "concepts"
     )
     if taxonomy is not None:
         by_taxonomy = by_taxonomy.where(F.col("taxonomy") == taxonomy)
@@ -155,6 +168,8 @@ def flatten_series_observations(landed: DataFrame) -> DataFrame:
     """Current series documents flattened to one row per observation, with
     date and value kept as text (`.` included)."""
     parsed = parse_documents(latest_documents(landed, SERIES_PREFIX), SERIES_SCHEMA)
-    return parsed.select(
-        series_id_from_path().alias("series_id"), F.inline("doc.observations")
-    ).select("series_id", "date", "value")
+    return _explode_parsed(parsed, "doc.observations", "observation").select(
+        series_id_from_path().alias("series_id"),
+        F.col("observation.date").alias("date"),
+        F.col("observation.value").alias("value"),
+    )

@@ -24,9 +24,11 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
 
 
 def save_table(df: DataFrame, name: str, path: str) -> DataFrame:
-    """Replace table `name` (data at `path`) with `df` and return the table."""
+    """Replace table `name` (data at `path`) with `df` and return what was
+    written, read by path so the result does not follow later catalog
+    changes."""
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)
-    return df.sparkSession.table(name)
+    return df.sparkSession.read.parquet(path)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
