@@ -57,7 +57,8 @@ def test_replayed_batch_changes_nothing(spark, sf0001):
     once = read_fact(spark, refresh).collect()
     refresh_batch(facts, 0, inputs, refresh)
     assert sorted(map(tuple, read_fact(spark, refresh).collect()), key=str) == sorted(map(tuple, once), key=str)
-    assert spark.read.parquet(refresh.raw_store).count() == facts.count()
+    known = facts.join(inputs.companies.select("cik").distinct(), "cik", "left_semi")
+    assert spark.read.parquet(refresh.raw_store).count() == known.count()
 
 
 def test_sql_screen_stream_restarts_without_loss_or_repeats(spark, sf0001):
