@@ -11,7 +11,7 @@ Spark writes a fractional number in its shortest form (`1.50` reads as `1.5`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -173,3 +173,24 @@ def flatten_series_observations(landed: DataFrame) -> DataFrame:
         F.col("observation.date").alias("date"),
         F.col("observation.value").alias("value"),
     )
+
+
+def scan_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed documents read straight from a folder of `*.json` files (such
+    as `<folder>/companyfacts/CIK0000000001.json`), in the `landed_files`
+    shape: path (the last two path components), body and landed_at (the
+    file's modification time).
+
+    Each file is one row, read whole: a multi-line JSON file is not
+    splittable, so parallelism comes from having one file per document."""
+    files = (
+        spark.read.option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.json")
+        .text(folder)
+    )
+    return files.select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("path"),
+        F.col("value").alias("body"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )

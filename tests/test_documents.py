@@ -86,3 +86,24 @@ def test_documents_round_trip_the_raw_facts(spark, sf0001):
     original = raw.where(F.col("cik").rlike(r"^[0-9]{10}$")).select(*back.columns)
     assert back.exceptAll(original).count() == 0
     assert original.exceptAll(back).count() == 0
+
+
+def test_scan_landed_folder_reads_documents_like_the_table(spark, sf0001, tmp_path):
+    """Write the current documents as files, scan the folder, and flatten:
+    the same observations come back as from the table."""
+    table = spark.read.parquet(f"{sf0001}/landed_files.parquet")
+    current = documents.latest_documents(table, "").select("path", "body").collect()
+    for row in current:
+        target = tmp_path / row["path"]
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(row["body"], encoding="utf-8")
+    scanned = documents.scan_landed_folder(spark, str(tmp_path))
+    assert sorted((r["path"], r["body"]) for r in scanned.select("path", "body").collect()) == sorted(
+        (r["path"], r["body"]) for r in current
+    )
+    from_files = documents.flatten_company_facts(scanned)
+    from_table = documents.flatten_company_facts(table)
+    assert from_files.exceptAll(from_table).count() == 0 and from_table.exceptAll(from_files).count() == 0
+    series_files = documents.flatten_series_observations(scanned)
+    series_table = documents.flatten_series_observations(table)
+    assert series_files.exceptAll(series_table).count() == 0 and series_table.exceptAll(series_files).count() == 0
