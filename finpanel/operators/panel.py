@@ -33,7 +33,7 @@ def panel_long_facts(staged: DataFrame) -> DataFrame:
     quarter and metric, flows from standalone quarters and balances from
     instants.  The flow and balance scopes are disjoint, so one resolution
     over their union equals resolving each and stacking the results."""
-    return resolve_facts(staged.where(panel_scope())).select(*LONG_COLUMNS)
+    return resolve_facts(staged.where(panel_scope()), tie_break=False).select(*LONG_COLUMNS)
 
 
 def pivot_metrics(long_facts: DataFrame, metric_columns=METRIC_COLUMNS) -> DataFrame:

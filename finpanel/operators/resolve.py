@@ -15,20 +15,20 @@ LONG_COLUMNS = ("company_id", "quarter_start", "metric", "value")
 TIE_BREAK_COLUMNS = ("concept", "form", "fp", "fy", "company_name", "cik")
 
 
-def resolve_order() -> list[Column]:
+def resolve_order(tie_break: bool = True) -> list[Column]:
     """Preference among facts of one group: the preferred tag (lowest
     priority number) first, then the latest filing, the latest period end,
     the greatest value and the latest period start; NULL loses at every step.
-    Facts still tied are ordered by their descriptive columns, so a rebuild
-    always keeps the same one."""
-    return [
+    With `tie_break`, facts still tied are ordered by their descriptive
+    columns, so a rebuild always keeps the same one."""
+    keys = [
         F.col("concept_priority").asc_nulls_last(),
         F.col("filed").desc_nulls_last(),
         F.col("period_end").desc_nulls_last(),
         F.col("value").desc_nulls_last(),
         F.col("period_start").desc_nulls_last(),
-        *[F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS],
     ]
+    return keys + ([F.col(c).asc_nulls_last() for c in TIE_BREAK_COLUMNS] if tie_break else [])
 
 
 def resolve_rank_key() -> Column:
@@ -43,15 +43,19 @@ def resolve_rank_key() -> Column:
     )
 
 
-def resolve_facts(staged: DataFrame) -> DataFrame:
+def resolve_facts(staged: DataFrame, tie_break: bool = True) -> DataFrame:
     """One staged fact per company, quarter, metric and period type.
 
     Planned as a window top-1: Spark inserts a partial group limit before the
     shuffle, so each map task sends at most one fact per group however many
     times a filer re-reported it, and the shuffle is keyed on all four
     columns, spreading a dominant filer across many reducers.
+
+    Callers that keep only the winning value can pass `tie_break=False`:
+    facts tied on every preference key share their value, so the value is
+    the same either way and the descriptive columns stay out of the shuffle.
     """
-    w = Window.partitionBy(*RESOLVE_KEYS).orderBy(*resolve_order())
+    w = Window.partitionBy(*RESOLVE_KEYS).orderBy(*resolve_order(tie_break))
     return (
         staged.withColumn("_pick", F.row_number().over(w))
         .where(F.col("_pick") == 1)
