@@ -536,3 +536,18 @@ def incremental_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "reported_facts")
     refresh = FactRefresh.for_source(job_folder(spark, "streams", "fact_refresh"), source)
     return refresh_available(spark, source, Inputs(spark, data_dir), refresh)
+
+
+# ---- further analyses ----------------------------------------------------------
+
+
+def peer_gap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of operating-margin gaps over all peer pairs, per quarter."""
+    return reports.peer_gap_distribution(margin_gap(spark, data_dir))
+
+
+def macro_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each company's operating margin with each macro series
+    at lags of 0 to 4 quarters."""
+    m = models(spark, data_dir)
+    return reports.macro_lag_correlation(m.fct_profitability, m.stg_fred_macro)

@@ -252,3 +252,45 @@ def peer_margin_quantiles(fact: DataFrame, margin: str = "operating_margin", acc
             F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
         )
     )
+
+
+def peer_gap_distribution(gaps: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per quarter, how margin gaps spread over all peer pairs: pairs with a
+    gap, mean gap, mean absolute gap and approximate quartiles.  Shows whether
+    one pair's gap is unusual for its quarter.  Aggregated with mergeable
+    partial results, so a quarter shared by millions of pairs stays spread."""
+    return gaps.groupBy("quarter_start").agg(
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.avg("margin_gap").alias("mean_gap"),
+        F.avg(F.abs("margin_gap")).alias("mean_abs_gap"),
+        F.percentile_approx("margin_gap", [0.25, 0.5, 0.75], accuracy).alias("_q"),
+    ).select(
+        "quarter_start", "n_pairs", "mean_gap", "mean_abs_gap",
+        F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
+    )
+
+
+def macro_lag_correlation(
+    fact: DataFrame, macro: DataFrame, margin: str = "operating_margin", max_lag: int = 4, measures=MACRO_MEASURES
+) -> DataFrame:
+    """Per company, macro series and lag of 0..`max_lag` quarters: Pearson
+    correlation of the company's quarterly margin with the macro value that
+    many quarters earlier, and the number of quarters paired.
+
+    The macro table has one row per calendar quarter, so it is broadcast;
+    each lag shifts its quarter key, and the pairing is an equi-join on
+    (quarter) per lag, never a product of all quarters."""
+    m = company_margins(fact, margin)
+    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag")
+    shifted = macro.where(F.col("quarter_start").isNotNull()).select(
+        lags, "quarter_start", *measures
+    ).withColumn("quarter_start", F.add_months("quarter_start", F.col("lag") * 3))
+    long_macro = shifted.select(
+        "quarter_start", "lag",
+        F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("macro_value")) for c in measures])),
+    ).where(F.col("macro_value").isNotNull())
+    paired = m.join(F.broadcast(long_macro), "quarter_start")
+    return paired.groupBy("company_id", "measure", "lag").agg(
+        F.count(F.lit(1)).alias("n_quarters"),
+        F.corr("margin", "macro_value").alias("correlation"),
+    )

@@ -118,3 +118,39 @@ def test_year_range_filter_bounds(spark, sf001, fact_pdf):
     got = reports.filter_year_range(fact, lo, hi).count()
     assert got == int(((fact_pdf["year"] >= lo) & (fact_pdf["year"] <= hi)).sum())
     assert reports.filter_year_range(fact).count() == int(fact_pdf["year"].notna().sum())
+
+
+def test_peer_gap_distribution_brute_force(spark, sf001):
+    gaps = jobs.margin_gap(spark, sf001).toPandas()
+    got = jobs.peer_gap_distribution(spark, sf001).toPandas().set_index("quarter_start")
+    expected = gaps.groupby("quarter_start")["margin_gap"]
+    assert sorted(got.index) == sorted(expected.groups)
+    for q, values in expected:
+        row = got.loc[q]
+        assert row["n_pairs"] == len(values)
+        assert row["mean_gap"] == pytest.approx(values.mean(), rel=1e-9, abs=1e-12)
+        assert row["mean_abs_gap"] == pytest.approx(values.abs().mean(), rel=1e-9, abs=1e-12)
+        assert row["p50"] in set(values)
+
+
+def test_macro_lag_correlation_brute_force(spark, sf001, fact_pdf):
+    got = jobs.macro_lag_correlation(spark, sf001).toPandas()
+    macro = jobs.stg_fred_macro(spark, sf001).toPandas().dropna(subset=["quarter_start"]).set_index("quarter_start")
+    margins = fact_pdf.dropna(subset=["operating_margin"]).groupby(["company_id", "quarter_start"])["operating_margin"].max()
+    checked = 0
+    for _, row in got[got["measure"] == "cpi"].iterrows():
+        series = margins.loc[row["company_id"]]
+        pairs = []
+        for q, value in series.items():
+            base = (pd.Timestamp(q) - pd.DateOffset(months=3 * int(row["lag"]))).date()
+            if base in macro.index and pd.notna(macro.loc[base, "cpi"]):
+                pairs.append((value, macro.loc[base, "cpi"]))
+        assert row["n_quarters"] == len(pairs)
+        frame = pd.DataFrame(pairs, columns=["m", "c"])
+        expected = frame["m"].corr(frame["c"]) if len(pairs) > 1 else float("nan")
+        if pd.isna(expected):
+            assert pd.isna(row["correlation"]) or len(pairs) < 2
+        else:
+            assert row["correlation"] == pytest.approx(expected, rel=1e-6, abs=1e-9)
+        checked += 1
+    assert checked > 0
