@@ -30,6 +30,12 @@ def models(spark: SparkSession, data_dir: str) -> Models:
     return Models(Inputs(spark, data_dir))
 
 
+def report_models(spark: SparkSession, data_dir: str) -> Models:
+    """Models for reports that read the fact or the panel more than once:
+    the panel is materialized once instead of recomputed per use."""
+    return Models(Inputs(spark, data_dir), materialize_panel=True)
+
+
 def default_warehouse(spark: SparkSession, data_dir: str, purpose: str = "build") -> wh.Warehouse:
     """Published tables live under the session's shared work folder, in a
     folder of their own per data folder and purpose, so building one data
@@ -42,7 +48,7 @@ def default_warehouse(spark: SparkSession, data_dir: str, purpose: str = "build"
 
 
 def _publish_table(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
-    target = default_warehouse(spark, data_dir)
+    target = default_warehouse(spark, data_dir, name)
     target.ensure(spark, target.marts_namespace)
     return save_table(df, *target.table(target.marts_namespace, name))
 
@@ -293,13 +299,13 @@ def latest_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def has_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each company's latest quarter has its prior-year quarter."""
-    fact = reports.filter_year_range(_fact(spark, data_dir))
+    fact = reports.filter_year_range(report_models(spark, data_dir).fct_profitability)
     return reports.has_prior_year(reports.latest_quarter(fact), fact).select("company_id", "quarter_start", "has_prior")
 
 
 def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-company KPI snapshot over all years."""
-    return reports.kpi_snapshot(reports.filter_year_range(_fact(spark, data_dir)))
+    return reports.kpi_snapshot(reports.filter_year_range(report_models(spark, data_dir).fct_profitability))
 
 
 def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -329,13 +335,13 @@ def macro_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def macro_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating margins of every company next to CPI, in long form."""
-    m = models(spark, data_dir)
+    m = report_models(spark, data_dir)
     return reports.macro_overlay(reports.filter_year_range(m.fct_profitability), m.series_catalog)
 
 
 def margin_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Operating-margin gap per peer pair and common quarter."""
-    m = models(spark, data_dir)
+    m = report_models(spark, data_dir)
     return reports.pair_margins(m.fct_profitability, m.inputs.peer_pairs)
 
 
@@ -381,7 +387,7 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    m = models(spark, data_dir)
+    m = report_models(spark, data_dir)
     return quality.check_relationships(m.fct_profitability, m.int_quarterly_metrics, m.dim_company)
 
 
@@ -397,7 +403,7 @@ def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten checks with counts and PASS/FAIL.  The batch runner
     (`python -m finpanel check`) fails after printing when one fails."""
-    m = models(spark, data_dir)
+    m = report_models(spark, data_dir)
     return quality.quality_report(m.dim_company, m.fct_profitability)
 
 
@@ -428,7 +434,7 @@ def strip_sql_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine raw facts that staging would drop or misread: write them to
     their own table, print counts per reason, return the table."""
-    target = default_warehouse(spark, data_dir)
+    target = default_warehouse(spark, data_dir, "quarantine")
     target.ensure(spark, target.raw_namespace)
     rows = quarantine.quarantine_raw_facts(Inputs(spark, data_dir).reported_facts)
     written = save_table(rows, *target.table(target.raw_namespace, "quarantined_facts"))
@@ -448,7 +454,7 @@ def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current company-facts documents flattened to us-gaap observations;
     unparseable documents are set aside, with their path, in a table."""
     landed = Inputs(spark, data_dir).landed_files
-    target = default_warehouse(spark, data_dir)
+    target = default_warehouse(spark, data_dir, "flatten")
     target.ensure(spark, target.raw_namespace)
     parsed = documents.parse_documents(
         documents.latest_documents(landed, documents.COMPANY_FACTS_PREFIX), documents.COMPANY_FACTS_SCHEMA
@@ -485,7 +491,7 @@ def sink_raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wh.load_raw_tables(spark, data_dir, default_warehouse(spark, data_dir))
+    return wh.load_raw_tables(spark, data_dir, default_warehouse(spark, data_dir, "raw"))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

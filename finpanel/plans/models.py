@@ -10,6 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from finpanel.session import shared_work_dir
 from finpanel.operators.panel import fct_profitability, int_quarterly_metrics
 from finpanel.operators.staging import stg_fred_macro, stg_sec_financials
 from finpanel.operators.tagging import dim_company, tag_companies, tag_series
@@ -22,6 +23,12 @@ class Models:
     `reported_facts` and `macro_observations` default to the input tables.  A
     refresh from landed documents passes its landed raw tables, which are
     already tagged, as `tagged_facts` and `tagged_series`.
+
+    With `materialize_panel`, the panel is checkpointed (written under the
+    session's checkpoint folder, lineage cut) the first time it is used.
+    Reports that read the panel or the fact more than once then compute the
+    chain from the raw facts once; the panel has one row per company and
+    quarter, so it is small next to the raw facts.
     """
 
     def __init__(
@@ -31,12 +38,14 @@ class Models:
         macro_observations: DataFrame | None = None,
         tagged_facts: DataFrame | None = None,
         tagged_series: DataFrame | None = None,
+        materialize_panel: bool = False,
     ) -> None:
         self.inputs = inputs
         self._reported_facts = reported_facts
         self._macro_observations = macro_observations
         self._tagged_facts = tagged_facts
         self._tagged_series = tagged_series
+        self._materialize_panel = materialize_panel
 
     @cached_property
     def reported_facts(self) -> DataFrame:
@@ -86,7 +95,11 @@ class Models:
 
     @cached_property
     def int_quarterly_metrics(self) -> DataFrame:
-        return int_quarterly_metrics(self.stg_sec_financials, self.stg_fred_macro)
+        panel = int_quarterly_metrics(self.stg_sec_financials, self.stg_fred_macro)
+        if self._materialize_panel:
+            shared_work_dir(self.inputs.spark)
+            panel = panel.checkpoint(eager=True)
+        return panel
 
     @cached_property
     def dim_company(self) -> DataFrame:
