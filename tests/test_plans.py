@@ -3,7 +3,11 @@ never builds a Cartesian product and keeps the exchanges it needs."""
 
 from __future__ import annotations
 
+import re
+
 from finpanel import jobs
+from finpanel.plans.models import Models
+from finpanel.sources.tables import Inputs
 
 
 def _plan(df) -> str:
@@ -11,7 +15,7 @@ def _plan(df) -> str:
 
 
 def test_fact_plan_shape(spark, sf001):
-    plan = _plan(jobs.fct_profitability(spark, sf001))
+    plan = _plan(Models(Inputs(spark, sf001)).fct_profitability)
     for banned in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition"):
         assert banned not in plan
     scans = [line for line in plan.splitlines() if "reported_facts.parquet" in line]
@@ -20,6 +24,20 @@ def test_fact_plan_shape(spark, sf001):
     assert "EqualTo(taxonomy,us-gaap)" in scan and "EqualTo(unit,USD)" in scan
     assert "landed_at" not in scan and "accn" not in scan and "frame" not in scan
     assert "WindowGroupLimit" in plan
+    # one company-keyed exchange serves the pivot and the growth window
+    assert plan.count("REPARTITION_BY_COL") == 1
+    assert not re.search(r"hashpartitioning\(company_id#\d+, quarter_start#\d+, \d+\)", plan)
+
+
+def test_published_fact_reads_the_written_table(spark, sf001):
+    plan = _plan(jobs.fct_profitability(spark, sf001))
+    assert "reported_facts.parquet" not in plan
+
+
+def test_reports_reading_the_fact_twice_compute_it_once(spark, sf001):
+    for name in ("kpi_snapshot", "quality_report", "margin_gap", "check_relationships"):
+        plan = _plan(getattr(jobs, name)(spark, sf001))
+        assert "reported_facts.parquet" not in plan, name
 
 
 def test_screen_plan_has_no_shuffle(spark, sf001):
