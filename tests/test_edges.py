@@ -151,3 +151,28 @@ def test_repeated_raw_rows_and_order_do_not_change_the_fact(spark, sf0001):
     again = Models(Inputs(spark, sf0001), reported_facts=doubled)
     assert base.fct_profitability.exceptAll(again.fct_profitability).count() == 0
     assert again.fct_profitability.exceptAll(base.fct_profitability).count() == 0
+
+
+def test_shuffle_join_fallback_gives_the_same_fact(spark, sf0001, monkeypatch):
+    """When no lookup may be broadcast (all beyond the size bound), the
+    planner's shuffle joins give the same fact as the broadcast plan."""
+    from finpanel.operators import lookup
+
+    expected = Models(Inputs(spark, sf0001)).fct_profitability.collect()
+    monkeypatch.setattr(lookup, "fits_broadcast", lambda df, max_rows=0: False)
+    settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    saved = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k in settings:
+            spark.conf.set(k, "-1")
+        with_shuffles = Models(Inputs(spark, sf0001)).fct_profitability
+        plan = with_shuffles._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan
+        got = with_shuffles.collect()
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected), key=str)
