@@ -76,3 +76,10 @@ def test_adhoc_sql_is_screened(spark, sf0001):
     assert out.first()["n"] == fact.count()
     with pytest.raises(ValueError, match="Multiple statements"):
         wh.adhoc_sql(spark, "SELECT 1; DROP TABLE fct_profitability")
+
+
+def test_scan_of_a_missing_path_fails(spark):
+    from finpanel import jobs
+
+    with pytest.raises(AnalysisException):
+        jobs.scan_raw_parquet(spark, tempfile.mkdtemp(prefix="finpanel-empty-"))
