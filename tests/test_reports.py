@@ -154,3 +154,19 @@ def test_macro_lag_correlation_brute_force(spark, sf001, fact_pdf):
             assert row["correlation"] == pytest.approx(expected, rel=1e-6, abs=1e-9)
         checked += 1
     assert checked > 0
+
+
+def test_swapping_a_pair_negates_its_gaps(spark, sf001):
+    fact = jobs.fct_profitability(spark, sf001)
+    pairs = spark.read.parquet(f"{sf001}/peer_pairs.parquet")
+    swapped = pairs.select("pair_id", F.col("company_b").alias("company_a"), F.col("company_a").alias("company_b"))
+    forward = {(r["pair_id"], r["quarter_start"]): r["margin_gap"] for r in reports.pair_margins(fact, pairs).collect()}
+    backward = {(r["pair_id"], r["quarter_start"]): r["margin_gap"] for r in reports.pair_margins(fact, swapped).collect()}
+    assert forward and set(forward) == set(backward)
+    assert all(forward[k] == pytest.approx(-backward[k], abs=1e-15) for k in forward)
+
+
+def test_fact_grain_is_unique_when_the_dimension_is(spark, sf001):
+    fact = jobs.fct_profitability(spark, sf001)
+    assert fact.count() == fact.select("company_id", "quarter_start").distinct().count()
+    assert fact.where(F.col("profitability_id").isNull()).count() == fact.where(F.col("quarter_start").isNull()).count()

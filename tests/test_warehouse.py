@@ -83,3 +83,12 @@ def test_scan_of_a_missing_path_fails(spark):
 
     with pytest.raises(AnalysisException):
         jobs.scan_raw_parquet(spark, tempfile.mkdtemp(prefix="finpanel-empty-"))
+
+
+def test_second_full_refresh_changes_nothing(spark, sf0001):
+    target = wh.Warehouse(tempfile.mkdtemp(prefix="finpanel-wh-"), "raw_t5", "marts_t5")
+    first = _rows(wh.full_refresh(Inputs(spark, sf0001), target, False))
+    fact_first = _rows(spark.table("`marts_t5`.`fct_profitability`"))
+    second = _rows(wh.full_refresh(Inputs(spark, sf0001), target, False))
+    assert first == second
+    assert _rows(spark.table("`marts_t5`.`fct_profitability`")) == fact_first
