@@ -13,6 +13,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finpanel.functions.sqltext import REASON_OK
 from finpanel.operators.ingest import ingest_company_facts, ingest_macro_series
@@ -110,6 +111,21 @@ def build_warehouse(models: Models, warehouse: Warehouse, fail_on_check_failure:
     return fact
 
 
+def report_counts(table: DataFrame, key: str, warehouse: Warehouse, name: str, show: int = 20) -> DataFrame:
+    """Write row counts per `key` as a table of the raw namespace and print
+    the largest `show` of them with the number of keys: the printout stays
+    bounded however many keys there are."""
+    counts = save_table(
+        table.groupBy(key).agg(F.count(F.lit(1)).alias("row_count")),
+        *warehouse.table(warehouse.raw_namespace, name),
+    )
+    summary = counts.agg(F.count(F.lit(1)).alias("keys"), F.sum("row_count").alias("rows")).first()
+    print(f"{name}: {summary['rows'] or 0} rows over {summary['keys']} {key} values")
+    for row in counts.orderBy(F.col("row_count").desc(), F.col(key)).limit(show).collect():
+        print(f"  {row[key]}: {row['row_count']}")
+    return counts
+
+
 def land_company_facts(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     """Land the company-facts documents as the raw fact table (replacing it),
     set unparseable documents aside with their path, print row counts per
@@ -122,8 +138,7 @@ def land_company_facts(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
         ingest_company_facts(inputs.landed_files, inputs.concept_tags, inputs.companies),
         *warehouse.table(warehouse.raw_namespace, "landed_facts"),
     )
-    for row in facts.groupBy("company_id").count().orderBy("company_id").collect():
-        print(f"company {row['company_id']}: {row['count']} rows")
+    report_counts(facts, "company_id", warehouse, "landed_fact_counts")
     return facts
 
 
@@ -136,8 +151,7 @@ def land_macro_series(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
         ingest_macro_series(inputs.landed_files, inputs.series_catalog),
         *warehouse.table(warehouse.raw_namespace, "landed_macro"),
     )
-    for row in macro.groupBy("series_id").count().orderBy("series_id").collect():
-        print(f"series {row['series_id']}: {row['count']} rows")
+    report_counts(macro, "series_id", warehouse, "landed_macro_counts")
     return macro
 
 
