@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -10,15 +11,27 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "finpanel", master: str | None = None, **conf: str) -> SparkSession:
-    """A session configured for the warehouse jobs: adaptive execution with
-    partition coalescing and skew-join splitting, UTC session time."""
+    """A session configured for the warehouse jobs.
+
+    Adaptive execution coalesces shuffle partitions towards 128 MB each
+    (sized by bytes rather than spread for the most tasks) and splits skewed
+    join partitions. On a cluster the initial shuffle partition count is
+    high, so that even the raw-fact shuffles of a very large input start with
+    partitions that fit in executor memory; a local master gets twice its
+    core count. Scans split files at 256 MB. Session time is UTC. Any `conf`
+    given overrides these settings.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     settings = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(2 * (os.cpu_count() or 4)) if (master or "").startswith("local") else "2000",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
     }
