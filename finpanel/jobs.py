@@ -27,6 +27,7 @@ from finpanel.sources.tables import Inputs, scan_parquet, table_path
 
 
 def models(spark: SparkSession, data_dir: str) -> Models:
+    """The model graph over the input tables of `data_dir`."""
     return Models(Inputs(spark, data_dir))
 
 
@@ -48,6 +49,7 @@ def default_warehouse(spark: SparkSession, data_dir: str, purpose: str = "build"
 
 
 def _publish_table(spark: SparkSession, data_dir: str, df: DataFrame, name: str) -> DataFrame:
+    """Write `df` as mart table `name` (replacing it) and read it back."""
     target = default_warehouse(spark, data_dir, name)
     target.ensure(spark, target.marts_namespace)
     return save_table(df, *target.table(target.marts_namespace, name))
@@ -205,6 +207,7 @@ def derive_q4_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Resolved facts pivoted to one row per company and quarter."""
     return panel.pivot_metrics(panel.panel_long_facts(models(spark, data_dir).stg_sec_financials))
 
 
@@ -269,6 +272,7 @@ def join_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profitability fact, computed lazily from the raw tables."""
     return models(spark, data_dir).fct_profitability
 
 
@@ -373,29 +377,35 @@ def peer_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts in the key columns of the dimension and the fact."""
     m = models(spark, data_dir)
     return quality.check_not_null(m.dim_company, m.fct_profitability)
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key repeats in the dimension and the fact (NULL keys count)."""
     m = models(spark, data_dir)
     return quality.check_unique(m.dim_company, m.fct_profitability)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strategy labels outside the accepted list."""
     return quality.check_accepted_values(models(spark, data_dir).dim_company)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact and panel rows whose company has no dimension row."""
     m = report_models(spark, data_dir)
     return quality.check_relationships(m.fct_profitability, m.int_quarterly_metrics, m.dim_company)
 
 
 def check_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and operating margins outside [-1, 1]."""
     return quality.check_accepted_range(_fact(spark, data_dir))
 
 
 def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected companies and series missing from the raw tables."""
     m = models(spark, data_dir)
     return ingest.check_coverage(m.companies, m.series_catalog, m.tagged_facts, m.tagged_series)
 
@@ -408,6 +418,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per company, per series and per raw table."""
     m = models(spark, data_dir)
     return ingest.row_counts(
         m.tagged_facts,
@@ -420,14 +431,17 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def screen_sql_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdict and reason for every logged SQL text."""
     return screening.screen_sql_log(Inputs(spark, data_dir).query_log)
 
 
 def strip_code_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged SQL texts without an accidental code fence."""
     return screening.strip_code_fences_log(Inputs(spark, data_dir).query_log)
 
 
 def strip_sql_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged SQL texts with comments replaced by one space."""
     return screening.strip_sql_comments_log(Inputs(spark, data_dir).query_log)
 
 
@@ -447,6 +461,7 @@ def quarantine_raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_raw_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw fact table as it is; a missing path is an error."""
     return scan_parquet(spark, table_path(data_dir, "reported_facts"))
 
 
@@ -464,6 +479,7 @@ def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_series_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current series documents, one row per observation."""
     return documents.flatten_series_observations(Inputs(spark, data_dir).landed_files)
 
 
@@ -480,6 +496,7 @@ def ingest_macro_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw facts and flattened documents stacked by column name."""
     i = Inputs(spark, data_dir)
     return ingest.stack_sources(i.reported_facts, i.landed_files)
 
@@ -491,6 +508,7 @@ def sink_raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the raw inputs as tables and return their row counts."""
     return wh.load_raw_tables(spark, data_dir, default_warehouse(spark, data_dir, "raw"))
 
 

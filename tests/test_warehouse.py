@@ -92,3 +92,12 @@ def test_second_full_refresh_changes_nothing(spark, sf0001):
     second = _rows(wh.full_refresh(Inputs(spark, sf0001), target, False))
     assert first == second
     assert _rows(spark.table("`marts_t5`.`fct_profitability`")) == fact_first
+
+
+def test_batch_runner_fails_after_reporting_a_failed_check(spark, sf001, capsys):
+    from finpanel.__main__ import main
+
+    assert main(["check", "--data", sf001]) == 1
+    out = capsys.readouterr().out
+    assert "FAIL  dim_company.strategy accepted_values" in out
+    assert main(["show", "distinct_years", "--data", sf001, "--rows", "3"]) == 0
