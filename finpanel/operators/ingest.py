@@ -39,7 +39,7 @@ def ingest_company_facts(
     dim = dim_company(companies).select("cik", "company_id", "company_name").where(F.col("cik").isNotNull())
     return (
         flat.join(bounded_broadcast(tags), "concept")
-        .join(bounded_broadcast(dim), "cik")
+        .join(bounded_broadcast(dim, bound=companies), "cik")
         .select(*TAGGED_FACT_COLUMNS)
     )
 

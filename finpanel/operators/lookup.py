@@ -22,8 +22,12 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return _checked[key]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Hint `df` for a broadcast join only when its row count is proven to be
     within `max_rows`; beyond that the planner keeps a shuffle join (and
-    adaptive execution may still convert it from runtime sizes)."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    adaptive execution may still convert it from runtime sizes).
+
+    `bound` is an optional cheaper DataFrame with at least as many rows as
+    `df` (such as the raw table `df` deduplicates or filters); checking it
+    avoids computing `df` just to count it."""
+    return F.broadcast(df) if fits_broadcast(bound if bound is not None else df, max_rows) else df

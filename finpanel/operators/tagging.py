@@ -61,7 +61,7 @@ def tag_companies(
     scoped = facts.where((F.col("taxonomy") == F.lit(taxonomy)) & (F.col("unit") == F.lit(unit)))
     tagged = tag_concepts(scoped, concept_tags)
     dim = dim_company(companies).select("cik", "company_id", "company_name").where(F.col("cik").isNotNull())
-    return tagged.join(bounded_broadcast(dim), "cik").select(*TAGGED_FACT_COLUMNS)
+    return tagged.join(bounded_broadcast(dim, bound=companies), "cik").select(*TAGGED_FACT_COLUMNS)
 
 
 def tag_series(observations: DataFrame, series_catalog: DataFrame) -> DataFrame:
