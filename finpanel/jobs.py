@@ -23,7 +23,7 @@ from finpanel.plans.models import Models
 from finpanel.session import job_folder
 from finpanel.sources import documents
 from finpanel.sources.sinks import publish_view, save_table, write_parquet
-from finpanel.sources.tables import Inputs, scan_parquet, table_path
+from finpanel.sources.tables import INPUT_SCHEMAS, Inputs, scan_parquet, table_path
 
 
 def models(spark: SparkSession, data_dir: str) -> Models:
@@ -462,7 +462,7 @@ def quarantine_raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_raw_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fact table as it is; a missing path is an error."""
-    return scan_parquet(spark, table_path(data_dir, "reported_facts"))
+    return scan_parquet(spark, table_path(data_dir, "reported_facts"), INPUT_SCHEMAS["reported_facts"])
 
 
 def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:

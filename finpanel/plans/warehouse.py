@@ -28,7 +28,7 @@ from finpanel.sources.documents import (
     unparseable_documents,
 )
 from finpanel.sources.sinks import ensure_namespace, publish_view, save_table
-from finpanel.sources.tables import Inputs, scan_parquet, table_path
+from finpanel.sources.tables import INPUT_SCHEMAS, Inputs, scan_parquet, table_path
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +63,7 @@ def load_raw_tables(spark: SparkSession, data_dir: str, warehouse: Warehouse) ->
     warehouse.ensure(spark, warehouse.raw_namespace)
     counts = None
     for name in RAW_INPUTS:
-        source = scan_parquet(spark, table_path(data_dir, name))
+        source = scan_parquet(spark, table_path(data_dir, name), INPUT_SCHEMAS[name])
         catalog_name, path = warehouse.table(warehouse.raw_namespace, name)
         loaded = save_table(source, catalog_name, path)
         count = loaded.groupBy().count().selectExpr(f"'{name}' AS table_name", "count AS row_count")

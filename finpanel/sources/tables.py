@@ -23,14 +23,34 @@ INPUT_TABLES = (
 )
 
 
+# Declared schemas of the input tables: reads skip schema inference, and an
+# empty or missing-column input fails or keeps its shape instead of drifting.
+INPUT_SCHEMAS = {
+    "reported_facts": (
+        "cik string, taxonomy string, concept string, unit string, start string, `end` string, "
+        "val string, fy int, fp string, form string, filed string, frame string, accn string, "
+        "landed_at timestamp"
+    ),
+    "companies": "company_id string, company_name string, cik string, ticker string, strategy string",
+    "concept_tags": "concept string, metric string, priority int",
+    "series_catalog": "series_id string, measure string, label string, frequency string, units string",
+    "macro_observations": "series_id string, label string, date string, value string",
+    "landed_files": "path string, body string, landed_at timestamp",
+    "peer_pairs": "pair_id bigint, company_a string, company_b string",
+    "query_log": "query_id bigint, submitted_at timestamp, user_name string, sql_text string",
+}
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet dataset as it is.  A missing path raises an
-    AnalysisException (PATH_NOT_FOUND) instead of giving an empty result."""
-    return spark.read.parquet(path)
+def scan_parquet(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """Read a Parquet dataset, with a declared schema when one is given.  A
+    missing path raises an AnalysisException (PATH_NOT_FOUND) instead of
+    giving an empty result."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -41,7 +61,7 @@ class Inputs:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
-        return scan_parquet(self.spark, table_path(self.data_dir, name))
+        return scan_parquet(self.spark, table_path(self.data_dir, name), INPUT_SCHEMAS.get(name))
 
     @property
     def reported_facts(self) -> DataFrame:
