@@ -102,6 +102,8 @@ def scale(request):
     from conftest import data_root
 
     path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables under TEST_DATA_DIR")
     return path, duckdb_connection(path)
 
 
