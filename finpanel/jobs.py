@@ -22,7 +22,7 @@ from finpanel.plans import warehouse as wh
 from finpanel.plans.models import Models
 from finpanel.session import job_folder
 from finpanel.sources import documents
-from finpanel.sources.sinks import publish_view, save_table, write_parquet
+from finpanel.sources.sinks import publish_view, save_partitioned_table, save_table, write_parquet
 from finpanel.sources.tables import INPUT_SCHEMAS, Inputs, scan_parquet, table_path
 
 
@@ -575,3 +575,15 @@ def macro_lag_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     at lags of 0 to 4 quarters."""
     m = models(spark, data_dir)
     return reports.macro_lag_correlation(m.fct_profitability, m.stg_fred_macro)
+
+
+def fact_by_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profitability fact published in one folder per calendar year, so
+    year-range reports over the table read only the years they ask for."""
+    target = default_warehouse(spark, data_dir, "fact_by_year")
+    target.ensure(spark, target.marts_namespace)
+    return save_partitioned_table(
+        models(spark, data_dir).fct_profitability,
+        *target.table(target.marts_namespace, "fct_profitability_by_year"),
+        "year",
+    )

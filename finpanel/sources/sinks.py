@@ -35,3 +35,11 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish `df` as a replaceable (session) view."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def save_partitioned_table(df: DataFrame, name: str, path: str, partition_by: str) -> DataFrame:
+    """Replace table `name` with `df` written in one folder per value of
+    `partition_by`, so filters on that column skip whole folders; returns
+    what was written with the columns in `df`'s order."""
+    df.write.mode("overwrite").format("parquet").partitionBy(partition_by).option("path", path).saveAsTable(name)
+    return df.sparkSession.read.parquet(path).select(*df.columns)

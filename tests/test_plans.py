@@ -43,3 +43,12 @@ def test_reports_reading_the_fact_twice_compute_it_once(spark, sf001):
 def test_screen_plan_has_no_shuffle(spark, sf001):
     plan = _plan(jobs.screen_sql_log(spark, sf001))
     assert "Exchange" not in plan and "EvalPython" not in plan
+
+
+def test_year_partitioned_fact_prunes_years(spark, sf001):
+    from finpanel.operators import reports
+
+    published = jobs.fact_by_year_partitions(spark, sf001)
+    assert published.columns == Models(Inputs(spark, sf001)).fct_profitability.columns
+    plan = _plan(reports.filter_year_range(published, 2015, 2016))
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
