@@ -587,3 +587,8 @@ def fact_by_year_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
         *target.table(target.marts_namespace, "fct_profitability_by_year"),
         "year",
     )
+
+
+def restated_quarter_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far restatements moved each company's quarterly revenue."""
+    return resolve.restated_quarter_impact(models(spark, data_dir).stg_sec_financials)

@@ -164,3 +164,34 @@ def derive_q4_flows(resolved: DataFrame) -> DataFrame:
             (F.col("annual_value") - F.col("ytd9_value")).alias("value"),
         )
     )
+
+
+def restated_quarter_impact(staged: DataFrame, metric: str = "revenue", period_type: str = "quarter") -> DataFrame:
+    """How far restatements moved a panel figure: per company and quarter,
+    among the facts of the tag resolution prefers (the group's lowest
+    priority), the first-filed and the latest-filed value and the change
+    between them.  Only groups whose preferred-tag facts carry more than one
+    distinct value are returned; undated filings are ignored for first and
+    latest.  The preferred priority comes from a window over each group, the
+    rest from one aggregation."""
+    keys = list(RESOLVE_KEYS)
+    scoped = staged.where((F.col("metric") == F.lit(metric)) & (F.col("period_type") == F.lit(period_type)))
+    best = F.min("concept_priority").over(Window.partitionBy(*keys))
+    preferred = scoped.withColumn("_best", best).where(F.col("concept_priority") == F.col("_best"))
+    dated = F.col("filed").isNotNull()
+    return (
+        preferred.groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("n_facts"),
+            F.count_distinct("value").alias("n_values"),
+            F.min(F.when(dated, F.struct("filed", "value"))).alias("_first"),
+            F.max(F.when(dated, F.struct("filed", "value"))).alias("_latest"),
+        )
+        .where(F.col("n_values") > 1)
+        .select(
+            "company_id", "quarter_start", "metric", "n_facts", "n_values",
+            F.col("_first.filed").alias("first_filed"), F.col("_first.value").alias("first_value"),
+            F.col("_latest.filed").alias("latest_filed"), F.col("_latest.value").alias("latest_value"),
+            (F.col("_latest.value") - F.col("_first.value")).alias("change"),
+        )
+    )

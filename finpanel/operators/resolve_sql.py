@@ -85,3 +85,24 @@ WHERE a.period_type = 'annual'
       WHERE q.period_type = 'quarter' AND q.company_id = a.company_id
         AND q.quarter_start = a.quarter_start AND q.metric = a.metric)
 """
+
+RESTATED_QUARTER_IMPACT_SQL = f"""
+WITH {STAGED_FACTS_CTES},
+preferred AS (
+    SELECT * FROM stg_sec_financials
+    WHERE metric = 'revenue' AND period_type = 'quarter'
+    QUALIFY concept_priority = min(concept_priority) OVER (PARTITION BY company_id, quarter_start, metric, period_type)
+),
+g AS (
+    SELECT company_id, quarter_start, metric, count(*) AS n_facts, count(DISTINCT value) AS n_values,
+           min(filed) AS first_filed, max(filed) AS latest_filed,
+           arg_min(value, (filed, value)) FILTER (WHERE filed IS NOT NULL) AS first_value,
+           arg_max(value, (filed, value)) FILTER (WHERE filed IS NOT NULL) AS latest_value
+    FROM preferred
+    GROUP BY company_id, quarter_start, metric, period_type
+    HAVING count(DISTINCT value) > 1
+)
+SELECT company_id, quarter_start, metric, n_facts, n_values, first_filed, first_value,
+       latest_filed, latest_value, latest_value - first_value AS change
+FROM g
+"""

@@ -46,6 +46,7 @@ CASES = {
     "competing_fact_groups": resolve_sql.COMPETING_FACT_GROUPS_SQL,
     "restatement_report": resolve_sql.RESTATEMENT_REPORT_SQL,
     "derive_q4_flows": resolve_sql.DERIVE_Q4_FLOWS_SQL,
+    "restated_quarter_impact": resolve_sql.RESTATED_QUARTER_IMPACT_SQL,
     "pivot_metrics": panel_sql.PIVOT_METRICS_SQL,
     "year_quarter": panel_sql.YEAR_QUARTER_SQL,
     "derived_gross_profit": panel_sql.DERIVED_GROSS_PROFIT_SQL,
