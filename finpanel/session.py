@@ -50,9 +50,11 @@ def shared_work_dir(spark: SparkSession) -> str:
     would not survive the loss of an executor.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
