@@ -84,3 +84,14 @@ MARGIN_STABILITY_SQL = f"""WITH {FACT_FILTERED_CTES}
 SELECT company_id, count(*) AS n_quarters, avg(margin) AS mean_margin, stddev_samp(margin) AS stddev_margin
 FROM company_margins
 GROUP BY company_id"""
+
+FORMAT_KPIS_SQL = "WITH " + FACT_FILTERED_CTES + """
+SELECT company_id,
+       CASE WHEN revenue_b IS NULL THEN 'n/a' ELSE '$' || format('{:,.1f}', revenue_b) || 'B' END AS revenue_text,
+       CASE WHEN gross_margin IS NULL THEN 'n/a' ELSE format('{:.1f}', gross_margin * 100) || '%' END AS gross_margin_text,
+       CASE WHEN operating_margin IS NULL THEN 'n/a'
+            ELSE format('{:.1f}', operating_margin * 100) || '%' END AS operating_margin_text,
+       CASE WHEN revenue_yoy IS NULL THEN NULL
+            ELSE (CASE WHEN revenue_yoy < 0 THEN '-' ELSE '+' END) || format('{:.1f}', abs(revenue_yoy) * 100) || '%'
+       END AS yoy_text
+FROM kpi"""
