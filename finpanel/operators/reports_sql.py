@@ -95,3 +95,11 @@ SELECT company_id,
             ELSE (CASE WHEN revenue_yoy < 0 THEN '-' ELSE '+' END) || format('{:.1f}', abs(revenue_yoy) * 100) || '%'
        END AS yoy_text
 FROM kpi"""
+
+# The ad-hoc SQL job's default question: margins per company and year.
+ADHOC_MARGINS_BY_YEAR_SQL = "WITH " + FACT_FILTERED_CTES + """
+SELECT company_id, year, count(*) AS quarters, avg(gross_margin) AS avg_gross_margin,
+       avg(operating_margin) AS avg_operating_margin
+FROM fct_profitability
+WHERE year IS NOT NULL
+GROUP BY company_id, year"""
