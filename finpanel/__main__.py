@@ -16,10 +16,11 @@ check failed; nothing already published is rolled back.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from finpanel import jobs
-from finpanel.operators.quality import QualityCheckFailed, enforce_quality, format_report
+from finpanel.operators.quality import QualityCheckFailed, enforce_quality
 from finpanel.plans import warehouse as wh
 from finpanel.plans.models import Models
 from finpanel.session import build_session, job_folder
@@ -36,6 +37,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="output folder for `screen`")
     parser.add_argument("--source", help="landing folder of raw-fact files for `stream`")
     parser.add_argument("--rows", type=int, default=20)
+    parser.add_argument("--margin", help="margin column of a report shown by `show`")
+    parser.add_argument("--macro", help="macro measure of a report shown by `show`")
+    parser.add_argument("--lo", type=int, help="first year of a report shown by `show`")
+    parser.add_argument("--hi", type=int, help="last year of a report shown by `show`")
+    parser.add_argument("--companies", nargs="+", help="company ids of a report shown by `show`")
     parser.add_argument("--master", help="Spark master, such as local[8]; default from the environment")
     args = parser.parse_args(argv)
 
@@ -48,9 +54,7 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "refresh":
             wh.full_refresh(inputs, target)
         elif args.command == "check":
-            rows = jobs.quality_report(spark, args.data).collect()
-            print(format_report(rows))
-            enforce_quality(rows)
+            enforce_quality(jobs.quality_report(spark, args.data).collect())
         elif args.command == "load-raw":
             wh.load_raw_tables(spark, args.data, target).show()
         elif args.command == "screen":
@@ -67,7 +71,11 @@ def main(argv: list[str] | None = None) -> int:
         elif args.command == "show":
             if not args.name or not hasattr(jobs, args.name):
                 parser.error("show needs a query name from finpanel.jobs")
-            getattr(jobs, args.name)(spark, args.data).show(args.rows, truncate=False)
+            job = getattr(jobs, args.name)
+            chosen = {k: getattr(args, k) for k in ("margin", "macro", "lo", "hi", "companies") if getattr(args, k) is not None}
+            if unknown := chosen.keys() - inspect.signature(job).parameters.keys():
+                parser.error(f"{args.name} has no parameter {', '.join(sorted(unknown))}")
+            job(spark, args.data, **chosen).show(args.rows, truncate=False)
     except QualityCheckFailed as failure:
         print(failure, file=sys.stderr)
         return 1

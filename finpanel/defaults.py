@@ -58,6 +58,3 @@ FORBIDDEN_SQL_WORDS = (
     "export", "grant", "import", "insert", "install", "load", "merge", "pragma",
     "replace", "revoke", "set", "truncate", "update", "vacuum",
 )
-
-# Largest lookup (in rows) that joins are allowed to broadcast.
-BROADCAST_ROW_LIMIT = 200_000

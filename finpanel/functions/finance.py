@@ -6,10 +6,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def decimal_number(text: Column) -> Column:
+    """Decimal or scientific number text as a double; NULL for anything else,
+    also for what a cast takes as a number: `NaN`, `Infinity`, `5f`, `0x1p3`
+    and numbers too large for a double."""
+    number = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
+
+
 def strict_double(text: Column, what: str = "value") -> Column:
     """Read number text as a double and fail the job on text that is not a
     number.  The check does not depend on the session's ANSI mode."""
-    parsed = text.try_cast("double")
+    parsed = decimal_number(text)
     return F.when(
         text.isNotNull() & parsed.isNull(),
         F.raise_error(F.concat(F.lit(f"non-numeric {what}: "), text)),

@@ -13,13 +13,7 @@ from pyspark.sql import functions as F
 
 from finpanel.defaults import FORBIDDEN_SQL_WORDS
 
-# Characters a Unicode-aware strip() treats as white space (Java regex class).
-UNICODE_SPACE = (
-    r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-
-# The same characters as a plain string, for trimming.
+# Characters that count as white space around a text.
 UNICODE_SPACE_CHARS = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     + "".join(chr(c) for c in range(0x2000, 0x200B))
@@ -27,7 +21,6 @@ UNICODE_SPACE_CHARS = (
 )
 
 # Plain ASCII white space: spaces, tabs, newlines and carriage returns.
-ASCII_SPACE = r"[ \t\n\r]"
 ASCII_SPACE_CHARS = " \t\n\r"
 
 # One left-to-right pass: a line comment up to (not including) the newline,

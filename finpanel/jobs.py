@@ -276,9 +276,9 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return models(spark, data_dir).fct_profitability
 
 
-def filter_year_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact over its default (full) year range."""
-    return reports.filter_year_range(_fact(spark, data_dir))
+def filter_year_range(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """The fact over a year range, by default its full one."""
+    return reports.filter_year_range(_fact(spark, data_dir), lo, hi)
 
 
 def distinct_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,9 +307,12 @@ def has_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.has_prior_year(reports.latest_quarter(fact), fact).select("company_id", "quarter_start", "has_prior")
 
 
-def kpi_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-company KPI snapshot over all years."""
-    return reports.kpi_snapshot(reports.filter_year_range(report_models(spark, data_dir).fct_profitability))
+def kpi_snapshot(
+    spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None, companies: list[str] | None = None
+) -> DataFrame:
+    """KPI snapshot per company, by default of all companies over all years."""
+    fact = report_models(spark, data_dir).fct_profitability
+    return reports.kpi_snapshot(reports.filter_year_range(fact, lo, hi), companies)
 
 
 def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,9 +320,11 @@ def format_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.format_kpis(kpi_snapshot(spark, data_dir))
 
 
-def margin_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operating margin per company and quarter."""
-    return reports.margin_series(_fact(spark, data_dir))
+def margin_series(
+    spark: SparkSession, data_dir: str, margin: str = "operating_margin", companies: list[str] | None = None
+) -> DataFrame:
+    """One margin per company and quarter."""
+    return reports.margin_series(_fact(spark, data_dir), margin, companies)
 
 
 def revenue_billions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,35 +337,43 @@ def quarter_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quarter_labels(_fact(spark, data_dir))
 
 
-def macro_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """CPI per quarter of the fact."""
-    return reports.macro_by_quarter(_fact(spark, data_dir))
+def macro_by_quarter(spark: SparkSession, data_dir: str, macro: str = "cpi") -> DataFrame:
+    """One macro measure per quarter of the fact."""
+    return reports.macro_by_quarter(_fact(spark, data_dir), macro)
 
 
-def macro_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operating margins of every company next to CPI, in long form."""
+def macro_overlay(
+    spark: SparkSession, data_dir: str, margin: str = "operating_margin", macro: str = "cpi",
+    lo: int | None = None, hi: int | None = None,
+) -> DataFrame:
+    """A margin of every company next to a macro measure, in long form."""
     m = report_models(spark, data_dir)
-    return reports.macro_overlay(reports.filter_year_range(m.fct_profitability), m.series_catalog)
+    return reports.macro_overlay(
+        reports.filter_year_range(m.fct_profitability, lo, hi), m.series_catalog, margin=margin, macro=macro
+    )
 
 
-def margin_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operating-margin gap per peer pair and common quarter."""
+def margin_gap(spark: SparkSession, data_dir: str, margin: str = "operating_margin") -> DataFrame:
+    """Margin gap per peer pair and common quarter."""
     m = report_models(spark, data_dir)
-    return reports.pair_margins(m.fct_profitability, m.inputs.peer_pairs)
+    return reports.pair_margins(m.fct_profitability, m.inputs.peer_pairs, margin)
 
 
-def widest_margin_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widest operating-margin gap per peer pair."""
-    return reports.widest_margin_gap(margin_gap(spark, data_dir))
+def widest_margin_gap(spark: SparkSession, data_dir: str, margin: str = "operating_margin") -> DataFrame:
+    """Widest margin gap per peer pair."""
+    return reports.widest_margin_gap(margin_gap(spark, data_dir, margin))
 
 
-def pivot_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Operating margin per quarter for the first peer pair's companies, one
-    column each."""
+def pivot_companies(
+    spark: SparkSession, data_dir: str, companies: list[str] | None = None, margin: str = "operating_margin"
+) -> DataFrame:
+    """A margin per quarter with one column for each listed company, by
+    default those of the first peer pair of two different companies."""
     m = models(spark, data_dir)
-    first = m.inputs.peer_pairs.orderBy("pair_id").select("company_a", "company_b").first()
-    ids = [c for c in (first or ()) if c is not None]
-    return reports.pivot_companies(m.fct_profitability, ids)
+    if companies is None:
+        pairs = m.inputs.peer_pairs.where(F.col("company_a") != F.col("company_b"))
+        companies = list(pairs.orderBy("pair_id").select("company_a", "company_b").first() or ())
+    return reports.pivot_companies(m.fct_profitability, companies, margin)
 
 
 def margin_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -411,10 +424,10 @@ def check_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten checks with counts and PASS/FAIL.  The batch runner
-    (`python -m finpanel check`) fails after printing when one fails."""
+    """The ten checks with counts and PASS/FAIL, printed, with a warning when
+    one fails; the batch runner (`python -m finpanel check`) then fails."""
     m = report_models(spark, data_dir)
-    return quality.quality_report(m.dim_company, m.fct_profitability)
+    return wh.run_checks(m.dim_company, m.fct_profitability, fail_on_check_failure=False)
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,11 +484,9 @@ def flatten_company_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = Inputs(spark, data_dir).landed_files
     target = default_warehouse(spark, data_dir, "flatten")
     target.ensure(spark, target.raw_namespace)
-    parsed = documents.parse_documents(
-        documents.latest_documents(landed, documents.COMPANY_FACTS_PREFIX), documents.COMPANY_FACTS_SCHEMA
-    )
+    parsed = save_table(documents.parsed_company_facts(landed), *target.table(target.raw_namespace, "parsed_documents"))
     save_table(documents.unparseable_documents(parsed), *target.table(target.raw_namespace, "unparseable_documents"))
-    return documents.flatten_company_facts(landed)
+    return documents.company_fact_rows(parsed)
 
 
 def flatten_series_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,7 +515,7 @@ def stack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def sink_raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw long fact table as Parquet (replacing the folder) and
     return what reads back."""
-    return write_parquet(models(spark, data_dir).tagged_facts, job_folder(spark, "raw_facts"))
+    return write_parquet(models(spark, data_dir).tagged_facts, f"{default_warehouse(spark, data_dir, 'raw_facts').root}/raw_facts")
 
 
 def load_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.defaults import OBSERVATION_START, TAXONOMY, UNIT
-from finpanel.operators.lookup import bounded_broadcast
 from finpanel.operators.tagging import TAGGED_FACT_COLUMNS, dim_company, filter_observation_start, tag_series
 from finpanel.sources.documents import (
     COMPANY_FACTS_PREFIX,
@@ -34,12 +33,17 @@ def ingest_company_facts(
     """The raw long fact table from landed company-facts documents: `unit`
     observations of mapped `taxonomy` concepts, of filers in the dimension,
     tagged with metric, priority and company."""
-    flat = flatten_company_facts(landed, taxonomy).where(F.col("unit") == F.lit(unit))
+    return tag_flat_facts(flatten_company_facts(landed, taxonomy), concept_tags, companies, unit)
+
+
+def tag_flat_facts(flat: DataFrame, concept_tags: DataFrame, companies: DataFrame, unit: str = UNIT) -> DataFrame:
+    """`unit` observations of flattened documents, tagged with metric, priority and company."""
     tags = concept_tags.select("concept", "metric", F.col("priority").alias("concept_priority"))
     dim = dim_company(companies).select("cik", "company_id", "company_name").where(F.col("cik").isNotNull())
     return (
-        flat.join(bounded_broadcast(tags), "concept")
-        .join(bounded_broadcast(dim, bound=companies), "cik")
+        flat.where(F.col("unit") == F.lit(unit))
+        .join(tags, "concept")
+        .join(dim, "cik")
         .select(*TAGGED_FACT_COLUMNS)
     )
 
@@ -96,7 +100,7 @@ def check_coverage(
         F.lit("series").alias("kind"), "item"
     )
     empty_table = (
-        tagged_facts.agg(F.count(F.lit(1)).alias("n"))
+        seen_companies.agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") == 0)
         .select(F.lit("table").alias("kind"), F.lit("reported_facts").alias("item"))
     )

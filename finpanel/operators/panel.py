@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from finpanel.defaults import MACRO_MEASURES, METRIC_COLUMNS, YOY_LAG_ROWS
 from finpanel.functions.dates import quarter_of, year_of
 from finpanel.functions.finance import derived_gross_profit, growth, margin, surrogate_key
-from finpanel.operators.lookup import bounded_broadcast
 from finpanel.operators.resolve import LONG_COLUMNS, panel_scope, resolve_facts
 
 PANEL_KEYS = ("company_id", "quarter_start")
@@ -118,7 +117,7 @@ def join_company(panel: DataFrame, dim: DataFrame) -> DataFrame:
     missing from the dimension are dropped, and an id with two dimension rows
     gives two rows."""
     attrs = dim.select("company_id", "company_name", "ticker", "strategy")
-    return panel.join(bounded_broadcast(attrs), "company_id", "inner")
+    return panel.join(attrs, "company_id", "inner")
 
 
 def fct_profitability(panel: DataFrame, dim: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.defaults import ACCEPTED_STRATEGIES
-from finpanel.operators.lookup import bounded_broadcast
 
 
 class QualityCheckFailed(RuntimeError):
@@ -50,7 +49,7 @@ def relationship_violations(child: DataFrame, parent: DataFrame, key: str) -> Da
     """One-row count of child rows whose key matches no parent row; a NULL
     key never matches, so it counts."""
     parents = parent.select(key).where(F.col(key).isNotNull()).distinct()
-    return child.join(bounded_broadcast(parents), key, "left_anti").agg(F.count(F.lit(1)).alias("failing"))
+    return child.join(parents, key, "left_anti").agg(F.count(F.lit(1)).alias("failing"))
 
 
 def table_checks(table: DataFrame, checks: Sequence[tuple[str, Column]], name_column: str = "target") -> DataFrame:

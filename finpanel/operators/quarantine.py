@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.functions.dates import parse_iso_date
+from finpanel.functions.finance import decimal_number
 
 
 def first_failing_reason():
@@ -13,7 +14,7 @@ def first_failing_reason():
     val, end, start, filed = (F.col(c) for c in ("val", "end", "start", "filed"))
     return (
         F.when(val.isNull(), F.lit("missing val"))
-        .when(val.try_cast("double").isNull(), F.lit("bad val"))
+        .when(decimal_number(val).isNull(), F.lit("bad val"))
         .when(end.isNull(), F.lit("missing end"))
         .when(parse_iso_date(end).isNull(), F.lit("bad end"))
         .when(start.isNotNull() & parse_iso_date(start).isNull(), F.lit("bad start"))

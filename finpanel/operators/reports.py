@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from finpanel.defaults import MARGIN_COLUMNS, MACRO_MEASURES
 from finpanel.functions.dates import quarter_label
 from finpanel.functions.finance import format_billions, format_percent, format_signed_percent
-from finpanel.operators.lookup import bounded_broadcast
 
 
 def _check_choice(value: str, allowed: Sequence[str], what: str) -> str:
@@ -173,7 +172,7 @@ def macro_overlay(
     macro_line = (
         macro_by_quarter(fact, macro)
         .withColumn("measure", F.lit(macro))
-        .join(bounded_broadcast(labels), "measure", "left")
+        .join(labels, "measure", "left")
         .select("series", "quarter_start", "value")
     )
     return margins.unionByName(macro_line)
@@ -290,7 +289,10 @@ def macro_lag_correlation(
         F.inline(F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("macro_value")) for c in measures])),
     ).where(F.col("macro_value").isNotNull())
     paired = m.join(F.broadcast(long_macro), "quarter_start")
+    # `corr` divides by zero where a margin or a series is constant; the result there is NULL.
+    spread = F.stddev_pop("margin") * F.stddev_pop("macro_value")
+    correlation = F.try_divide(F.covar_pop("margin", "macro_value"), spread)
     return paired.groupBy("company_id", "measure", "lag").agg(
         F.count(F.lit(1)).alias("n_quarters"),
-        F.corr("margin", "macro_value").alias("correlation"),
+        correlation.alias("correlation"),
     )

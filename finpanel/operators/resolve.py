@@ -99,15 +99,19 @@ def competing_fact_groups(staged: DataFrame) -> DataFrame:
     """Resolution groups that had a real choice (more than one candidate):
     candidates, distinct concepts, distinct values and the winning value.
 
-    One aggregation; the winner is the maximum of the resolution key, the
-    same preference `resolve_facts` applies."""
+    Facts are first reduced to one row per concept and value, so counting the
+    distinct ones works on few rows.  The winner is the maximum of the
+    resolution key, the same preference `resolve_facts` applies."""
+    reduced = staged.groupBy(*RESOLVE_KEYS, "concept", "value").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(resolve_rank_key()).alias("_best")
+    )
     return (
-        staged.groupBy(*RESOLVE_KEYS)
+        reduced.groupBy(*RESOLVE_KEYS)
         .agg(
-            F.count(F.lit(1)).alias("n_candidates"),
+            F.sum("_n").alias("n_candidates"),
             F.count_distinct("concept").alias("n_concepts"),
             F.count_distinct("value").alias("n_values"),
-            F.max(resolve_rank_key()).alias("_best"),
+            F.max("_best").alias("_best"),
         )
         .where(F.col("n_candidates") > 1)
         .select(*RESOLVE_KEYS, "n_candidates", "n_concepts", "n_values", F.col("_best.value").alias("winning_value"))
@@ -144,24 +148,25 @@ def derive_q4_flows(resolved: DataFrame) -> DataFrame:
     """Fourth-quarter flows as the annual figure minus the nine-month figure
     of the same company, metric and period start, where the quarter has no
     standalone figure.  Of several nine-month facts the latest-ending one is
-    used; negative results are kept."""
-    flows = resolved.where(F.col("metric").isin(*FLOW_METRICS))
-    annual = flows.where(F.col("period_type") == F.lit("annual")).select(
-        "company_id", "metric", "period_start", "quarter_start", F.col("value").alias("annual_value")
-    )
-    nine_months = (
-        flows.where(F.col("period_type") == F.lit("ytd9"))
-        .groupBy("company_id", "metric", "period_start")
-        .agg(F.max(F.struct("period_end", "value")).alias("_latest"))
-        .select("company_id", "metric", "period_start", F.col("_latest.value").alias("ytd9_value"))
-    )
-    quarters = flows.where(F.col("period_type") == F.lit("quarter")).select("company_id", "quarter_start", "metric")
+    used; negative results are kept.
+
+    The resolved facts are read once: one exchange on company and metric serves
+    the window that finds the nine-month figure of a period start and the one
+    that finds a quarter's standalone figure."""
+    flows = resolved.where(
+        F.col("metric").isin(*FLOW_METRICS) & F.col("period_type").isin("annual", "ytd9", "quarter")
+    ).repartition("company_id", "metric")
+    same_start = Window.partitionBy("company_id", "metric", "period_start")
+    same_quarter = Window.partitionBy("company_id", "metric", "quarter_start")
+    nine_months = F.when(F.col("period_type") == F.lit("ytd9"), F.struct("period_end", "value"))
     return (
-        annual.join(nine_months, ["company_id", "metric", "period_start"])
-        .join(quarters, ["company_id", "quarter_start", "metric"], "left_anti")
+        flows.withColumn("_nine_months", F.max(nine_months).over(same_start))
+        .withColumn("_standalone", F.max(F.col("period_type") == F.lit("quarter")).over(same_quarter))
+        .where((F.col("period_type") == F.lit("annual")) & F.col("period_start").isNotNull())
+        .where(F.col("_nine_months").isNotNull() & (~F.col("_standalone") | F.col("quarter_start").isNull()))
         .select(
             "company_id", "quarter_start", "metric",
-            (F.col("annual_value") - F.col("ytd9_value")).alias("value"),
+            (F.col("value") - F.col("_nine_months.value")).alias("value"),
         )
     )
 
@@ -172,21 +177,22 @@ def restated_quarter_impact(staged: DataFrame, metric: str = "revenue", period_t
     priority), the first-filed and the latest-filed value and the change
     between them.  Only groups whose preferred-tag facts carry more than one
     distinct value are returned; undated filings are ignored for first and
-    latest.  The preferred priority comes from a window over each group, the
-    rest from one aggregation."""
+    latest.  Facts are aggregated per priority first, and only the lowest
+    priority's row of each group is kept, so no group gathers its filings."""
     keys = list(RESOLVE_KEYS)
     scoped = staged.where((F.col("metric") == F.lit(metric)) & (F.col("period_type") == F.lit(period_type)))
-    best = F.min("concept_priority").over(Window.partitionBy(*keys))
-    preferred = scoped.withColumn("_best", best).where(F.col("concept_priority") == F.col("_best"))
     dated = F.col("filed").isNotNull()
+    by_priority = scoped.groupBy(*keys, "concept_priority").agg(
+        F.count(F.lit(1)).alias("n_facts"),
+        F.count_distinct("value").alias("n_values"),
+        F.min(F.when(dated, F.struct("filed", "value"))).alias("_first"),
+        F.max(F.when(dated, F.struct("filed", "value"))).alias("_latest"),
+    )
+    summary = F.struct("n_facts", "n_values", "_first", "_latest")
     return (
-        preferred.groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("n_facts"),
-            F.count_distinct("value").alias("n_values"),
-            F.min(F.when(dated, F.struct("filed", "value"))).alias("_first"),
-            F.max(F.when(dated, F.struct("filed", "value"))).alias("_latest"),
-        )
+        by_priority.groupBy(*keys)
+        .agg(F.min_by(summary, "concept_priority").alias("_preferred"))
+        .select(*keys, "_preferred.*")
         .where(F.col("n_values") > 1)
         .select(
             "company_id", "quarter_start", "metric", "n_facts", "n_values",

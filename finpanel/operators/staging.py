@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from finpanel.defaults import MACRO_MEASURES
 from finpanel.functions.dates import parse_iso_date, period_days, quarter_start
-from finpanel.functions.finance import strict_double
+from finpanel.functions.finance import decimal_number, strict_double
 from finpanel.functions.periods import classify_period
-from finpanel.operators.lookup import bounded_broadcast
 
 CAST_FACT_COLUMNS = (
     "company_id", "company_name", "cik", "metric", "concept", "concept_priority",
@@ -55,21 +54,13 @@ def stg_sec_financials(tagged: DataFrame) -> DataFrame:
     return tagged.transform(drop_incomplete_facts).transform(cast_fact_columns).transform(classify_facts)
 
 
-def raw_period_columns(facts: DataFrame) -> DataFrame:
-    """Period length and type of raw facts, computed from their date text."""
-    start = parse_iso_date("start")
-    end = parse_iso_date("end")
-    days = period_days(start, end)
-    return facts.withColumn("period_days", days).withColumn("period_type", classify_period(days))
-
-
 def clean_observations(observations: DataFrame) -> DataFrame:
     """Drop NULL and `.` values, then read date and value leniently: junk
     dates and values become NULL but their rows stay."""
     return observations.where(F.col("value").isNotNull() & (F.col("value") != F.lit("."))).select(
         "series_id",
         parse_iso_date("date").alias("obs_date"),
-        F.col("value").try_cast("double").alias("value"),
+        decimal_number(F.col("value")).alias("value"),
     )
 
 
@@ -86,7 +77,7 @@ def pivot_macro(quarterly: DataFrame, series_catalog: DataFrame, measures=MACRO_
     the largest quarterly mean among series carrying that measure.  Written as
     conditional aggregates so it costs a single aggregation."""
     catalog = series_catalog.select("series_id", "measure")
-    tagged = quarterly.join(bounded_broadcast(catalog), "series_id")
+    tagged = quarterly.join(catalog, "series_id")
     return tagged.groupBy("quarter_start").agg(
         *[F.max(F.when(F.col("measure") == F.lit(m), F.col("value"))).alias(m) for m in measures]
     )

@@ -7,12 +7,6 @@ from pyspark.sql import functions as F
 
 from finpanel.defaults import OBSERVATION_START, TAXONOMY, UNIT
 from finpanel.functions.dates import parse_iso_date
-from finpanel.operators.lookup import bounded_broadcast
-
-RAW_FACT_COLUMNS = (
-    "cik", "taxonomy", "concept", "unit", "start", "end", "val", "fy", "fp",
-    "form", "filed", "frame", "accn", "landed_at",
-)
 
 TAGGED_FACT_COLUMNS = (
     "concept", "unit", "start", "end", "val", "fy", "fp", "form", "filed", "frame",
@@ -37,7 +31,7 @@ def tag_concepts(facts: DataFrame, concept_tags: DataFrame) -> DataFrame:
     """Attach `metric` and `concept_priority` to facts of a mapped concept;
     facts of unmapped concepts are dropped."""
     tags = concept_tags.select("concept", "metric", F.col("priority").alias("concept_priority"))
-    return facts.join(bounded_broadcast(tags), "concept").select(
+    return facts.join(tags, "concept").select(
         *[c for c in facts.columns], "metric", "concept_priority"
     )
 
@@ -54,21 +48,21 @@ def tag_companies(
 
     Filters on taxonomy and unit reach the Parquet scan.  Each distinct
     company row joins, so a filer with two differing rows gives two rows;
-    filers missing from the dimension drop out.  The dimension is broadcast
-    when its size allows, so a filer holding a large share of all facts never
-    lands in one shuffle partition.
+    filers missing from the dimension drop out.  Spark broadcasts a dimension
+    of small size; beyond that, adaptive execution splits the partition of a
+    filer that holds a large share of all facts.
     """
     scoped = facts.where((F.col("taxonomy") == F.lit(taxonomy)) & (F.col("unit") == F.lit(unit)))
     tagged = tag_concepts(scoped, concept_tags)
     dim = dim_company(companies).select("cik", "company_id", "company_name").where(F.col("cik").isNotNull())
-    return tagged.join(bounded_broadcast(dim, bound=companies), "cik").select(*TAGGED_FACT_COLUMNS)
+    return tagged.join(dim, "cik").select(*TAGGED_FACT_COLUMNS)
 
 
 def tag_series(observations: DataFrame, series_catalog: DataFrame) -> DataFrame:
     """Observations of catalogued series, labelled from the catalog; series
     missing from the catalog are dropped."""
     catalog = series_catalog.select("series_id", F.col("label").alias("_catalog_label"))
-    return observations.join(bounded_broadcast(catalog), "series_id").select(
+    return observations.join(catalog, "series_id").select(
         "series_id", F.col("_catalog_label").alias("label"), "date", "value"
     )
 

@@ -16,17 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finpanel.functions.sqltext import REASON_OK
-from finpanel.operators.ingest import ingest_company_facts, ingest_macro_series
+from finpanel.operators.ingest import ingest_macro_series, tag_flat_facts
 from finpanel.operators.quality import enforce_quality, format_report, quality_report
 from finpanel.operators.screening import screen_sql
 from finpanel.plans.models import Models
-from finpanel.sources.documents import (
-    COMPANY_FACTS_PREFIX,
-    COMPANY_FACTS_SCHEMA,
-    latest_documents,
-    parse_documents,
-    unparseable_documents,
-)
+from finpanel.sources.documents import company_fact_rows, parsed_company_facts, unparseable_documents
 from finpanel.sources.sinks import ensure_namespace, publish_view, save_table
 from finpanel.sources.tables import INPUT_SCHEMAS, Inputs, scan_parquet, table_path
 
@@ -100,7 +94,7 @@ def run_checks(dim: DataFrame, fact: DataFrame, fail_on_check_failure: bool = Tr
         if fail_on_check_failure:
             raise
         log.warning("data-quality checks failed:\n%s", text)
-    return report
+    return report.sparkSession.createDataFrame(rows, report.schema)
 
 
 def build_warehouse(models: Models, warehouse: Warehouse, fail_on_check_failure: bool = True) -> DataFrame:
@@ -120,7 +114,7 @@ def report_counts(table: DataFrame, key: str, warehouse: Warehouse, name: str, s
         *warehouse.table(warehouse.raw_namespace, name),
     )
     summary = counts.agg(F.count(F.lit(1)).alias("keys"), F.sum("row_count").alias("rows")).first()
-    print(f"{name}: {summary['rows'] or 0} rows over {summary['keys']} {key} values")
+    print(f"{name}: {summary['rows'] or 0} rows over {summary['keys']} {key} values; the largest {show}, all are in the table:")
     for row in counts.orderBy(F.col("row_count").desc(), F.col(key)).limit(show).collect():
         print(f"  {row[key]}: {row['row_count']}")
     return counts
@@ -132,10 +126,12 @@ def land_company_facts(inputs: Inputs, warehouse: Warehouse) -> DataFrame:
     company and return the landed table."""
     spark = inputs.spark
     warehouse.ensure(spark, warehouse.raw_namespace)
-    parsed = parse_documents(latest_documents(inputs.landed_files, COMPANY_FACTS_PREFIX), COMPANY_FACTS_SCHEMA)
+    parsed = save_table(
+        parsed_company_facts(inputs.landed_files), *warehouse.table(warehouse.raw_namespace, "parsed_documents")
+    )
     save_table(unparseable_documents(parsed), *warehouse.table(warehouse.raw_namespace, "unparseable_documents"))
     facts = save_table(
-        ingest_company_facts(inputs.landed_files, inputs.concept_tags, inputs.companies),
+        tag_flat_facts(company_fact_rows(parsed), inputs.concept_tags, inputs.companies),
         *warehouse.table(warehouse.raw_namespace, "landed_facts"),
     )
     report_counts(facts, "company_id", warehouse, "landed_fact_counts")

@@ -5,8 +5,8 @@ Documents arrive as rows of a `landed_files` table (`path`, `body`,
 parsed with declared schemas (concepts and units are map keys, never inferred
 struct fields), then flattened with generators, all inside the JVM.
 
-Number text: `val` is declared as a string, so a JSON number keeps its digits;
-Spark writes a fractional number in its shortest form (`1.50` reads as `1.5`).
+Number text: the number of a `val` is quoted before parsing, so its text stays
+exactly as written (`1.50`, `12345678.25`, `-1.5e3`).
 """
 
 from __future__ import annotations
@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 COMPANY_FACTS_PREFIX = "companyfacts/"
 SERIES_PREFIX = "series/"
 
-CORRUPT_COLUMN = "_corrupt_record"
+# A `val` field and its unquoted number.
+NUMBER_VALUE = r'("val"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
 
 OBSERVATION_FIELDS = T.StructType(
     [
@@ -26,7 +27,7 @@ OBSERVATION_FIELDS = T.StructType(
         T.StructField("end", T.StringType()),
         T.StructField("val", T.StringType()),
         T.StructField("accn", T.StringType()),
-        T.StructField("fy", T.IntegerType()),
+        T.StructField("fy", T.StringType()),
         T.StructField("fp", T.StringType()),
         T.StructField("form", T.StringType()),
         T.StructField("filed", T.StringType()),
@@ -37,8 +38,6 @@ OBSERVATION_FIELDS = T.StructType(
 # facts -> taxonomy -> concept -> {units: unit -> [observation]}
 COMPANY_FACTS_SCHEMA = T.StructType(
     [
-        T.StructField("cik", T.LongType()),
-        T.StructField("entityName", T.StringType()),
         T.StructField(
             "facts",
             T.MapType(
@@ -47,8 +46,6 @@ COMPANY_FACTS_SCHEMA = T.StructType(
                     T.StringType(),
                     T.StructType(
                         [
-                            T.StructField("label", T.StringType()),
-                            T.StructField("description", T.StringType()),
                             T.StructField(
                                 "units", T.MapType(T.StringType(), T.ArrayType(OBSERVATION_FIELDS))
                             ),
@@ -57,7 +54,6 @@ COMPANY_FACTS_SCHEMA = T.StructType(
                 ),
             ),
         ),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
 
@@ -80,7 +76,6 @@ SERIES_SCHEMA = T.StructType(
                 )
             ),
         ),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
 
@@ -104,16 +99,25 @@ def latest_documents(landed: DataFrame, prefix: str) -> DataFrame:
 
 
 def parse_documents(docs: DataFrame, schema: T.StructType) -> DataFrame:
-    """Parse `body` into a `doc` struct.  A body that is not valid JSON keeps
-    its text in `doc._corrupt_record` and yields no data fields."""
-    return docs.withColumn(
-        "doc", F.from_json("body", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_COLUMN})
-    )
+    """Parse `body` into a `doc` struct, NULL unless the body is exactly one
+    valid JSON document.
+
+    The body is read as the only element of an array: text after the document,
+    a brace too many or a second document then spoil the array or its length."""
+    body = F.regexp_replace("body", NUMBER_VALUE, '$1"$2"')
+    parsed = docs.withColumn("_docs", F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema)))
+    return parsed.withColumn("doc", F.when(F.size("_docs") == 1, F.col("_docs")[0])).drop("_docs")
 
 
 def unparseable_documents(parsed: DataFrame) -> DataFrame:
     """Documents whose body did not parse, with their path, for quarantine."""
-    return parsed.where(F.col(f"doc.{CORRUPT_COLUMN}").isNotNull()).select("path", "landed_at", "body")
+    return parsed.where(F.col("doc").isNull()).select("path", "landed_at", "body")
+
+
+def parsed_company_facts(landed: DataFrame) -> DataFrame:
+    """Current company-facts documents, parsed; a parsed document drops its body."""
+    parsed = parse_documents(latest_documents(landed, COMPANY_FACTS_PREFIX), COMPANY_FACTS_SCHEMA)
+    return parsed.select("path", "landed_at", F.when(F.col("doc").isNull(), F.col("body")).alias("body"), "doc")
 
 
 def cik_from_path(path: str = "path"):
@@ -152,16 +156,19 @@ def flatten_facts(parsed: DataFrame, taxonomy: str | None = None) -> DataFrame:
         by_taxonomy.select("cik", "taxonomy", F.explode("concepts").alias("concept", "element"))
         .select("cik", "taxonomy", "concept", F.explode("element.units").alias("unit", "observations"))
         .select("cik", "taxonomy", "concept", "unit", F.inline("observations"))
+        .withColumn("fy", F.col("fy").try_cast("int"))
     )
 
 
 def flatten_company_facts(landed: DataFrame, taxonomy: str = "us-gaap") -> DataFrame:
     """Current company-facts documents flattened to one row per observation of
     `taxonomy`, every concept and unit kept."""
-    parsed = parse_documents(latest_documents(landed, COMPANY_FACTS_PREFIX), COMPANY_FACTS_SCHEMA)
-    return flatten_facts(parsed, taxonomy).select(
-        "cik", "concept", "unit", *FLAT_FACT_COLUMNS
-    )
+    return company_fact_rows(parsed_company_facts(landed), taxonomy)
+
+
+def company_fact_rows(parsed: DataFrame, taxonomy: str = "us-gaap") -> DataFrame:
+    """The observations of parsed company-facts documents, without their taxonomy."""
+    return flatten_facts(parsed, taxonomy).select("cik", "concept", "unit", *FLAT_FACT_COLUMNS)
 
 
 def flatten_series_observations(landed: DataFrame) -> DataFrame:

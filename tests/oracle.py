@@ -29,7 +29,7 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else v
+        return v
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, dt.datetime):
@@ -59,7 +59,7 @@ def _same(a, b) -> bool:
     if isinstance(a, bool) or isinstance(b, bool):
         return bool(a) == bool(b) and type(a) is type(b)
     if isinstance(a, (int, float)) and isinstance(b, (int, float)):
-        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
+        return math.isnan(a) and math.isnan(b) or math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-12)
     return a == b
 
 

@@ -107,3 +107,19 @@ def test_scan_landed_folder_reads_documents_like_the_table(spark, sf0001, tmp_pa
     series_files = documents.flatten_series_observations(scanned)
     series_table = documents.flatten_series_observations(table)
     assert series_files.exceptAll(series_table).count() == 0 and series_table.exceptAll(series_files).count() == 0
+
+
+def fact_document(val: str, rest: str = "", end: str = "") -> str:
+    return '{%s"facts": {"us-gaap": {"Revenues": {"units": {"USD": [{"end": "2020-03-31", "val": %s, "fy": "2020"}]}}}}}%s' % (rest, val, end)
+
+
+def test_number_text_is_kept_and_only_whole_documents_count(spark):
+    """Made-up documents: any number keeps its text, text fields in place of
+    numbers do no harm, and a body that is not one document is set aside."""
+    bodies = [fact_document(v, '"cik": "0000000001", ') for v in ("1.50", "12345678.25", "-1.5e3", "7")]
+    broken = [fact_document("1", end=e) for e in (" more", "}", fact_document("2"), ", " + fact_document("3"))] + ["", "{"]
+    rows = [(f"companyfacts/CIK{i:010d}.json", b, dt.datetime(2024, 1, 1)) for i, b in enumerate(bodies + broken)]
+    parsed = documents.parsed_company_facts(spark.createDataFrame(rows, "path string, body string, landed_at timestamp"))
+    found = documents.company_fact_rows(parsed).orderBy("cik").collect()
+    assert [(r["val"], r["fy"]) for r in found] == [(v, 2020) for v in ("1.50", "12345678.25", "-1.5e3", "7")]
+    assert sorted(r["body"] for r in documents.unparseable_documents(parsed).collect()) == sorted(broken)

@@ -153,13 +153,10 @@ def test_repeated_raw_rows_and_order_do_not_change_the_fact(spark, sf0001):
     assert again.fct_profitability.exceptAll(base.fct_profitability).count() == 0
 
 
-def test_shuffle_join_fallback_gives_the_same_fact(spark, sf0001, monkeypatch):
-    """When no lookup may be broadcast (all beyond the size bound), the
+def test_shuffle_join_fallback_gives_the_same_fact(spark, sf0001):
+    """When Spark broadcasts no lookup (all beyond its size threshold), the
     planner's shuffle joins give the same fact as the broadcast plan."""
-    from finpanel.operators import lookup
-
     expected = Models(Inputs(spark, sf0001)).fct_profitability.collect()
-    monkeypatch.setattr(lookup, "fits_broadcast", lambda df, max_rows=0: False)
     settings = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
     saved = {k: spark.conf.get(k, None) for k in settings}
     try:
@@ -176,3 +173,42 @@ def test_shuffle_join_fallback_gives_the_same_fact(spark, sf0001, monkeypatch):
             else:
                 spark.conf.set(k, v)
     assert sorted(map(tuple, got), key=str) == sorted(map(tuple, expected), key=str)
+
+
+NOT_NUMBERS = ["NaN", "Infinity", "-inf", "5f", "1.5d", "0x1p3", "1e999", "", "1 2", "."]
+
+
+def test_only_decimal_text_is_a_number(spark):
+    """Made-up values that a cast would take as numbers are none, in macro
+    values, in quarantine and in staging."""
+    from finpanel.functions.finance import decimal_number, strict_double
+    from finpanel.operators.quarantine import first_failing_reason
+    from finpanel.operators.staging import clean_observations
+
+    texts = spark.createDataFrame([(t,) for t in NOT_NUMBERS], "val string")
+    cleaned = clean_observations(texts.selectExpr("'A' series_id", "'2020-01-01' date", "val value"))
+    assert cleaned.where(F.col("value").isNotNull()).count() == 0
+    facts = texts.selectExpr("val", "'2020-03-31' `end`", "'2020-01-01' start", "'2020-04-30' filed")
+    assert {r[0] for r in facts.select(first_failing_reason()).collect()} == {"bad val"}
+    for text in NOT_NUMBERS:
+        with pytest.raises(Exception, match="non-numeric"):
+            texts.where(F.col("val") == text).select(strict_double(F.col("val"))).collect()
+    good = spark.createDataFrame([("1.50",), ("-1.5e3",), ("+2",), (".5",), ("7.",)], "val string")
+    assert [r[0] for r in good.select(decimal_number(F.col("val"))).collect()] == [1.5, -1500.0, 2.0, 0.5, 7.0]
+
+
+def test_constant_series_have_no_correlation(spark):
+    """A flat margin and a flat macro series (made up) each give NULL."""
+    from finpanel.operators.reports import macro_lag_correlation
+
+    quarters = [f"20{y}-{m}-01" for y in (20, 21) for m in ("01", "04", "07", "10")]
+    margins = [(c, q, 0.1 if c == "flat" else i / 10) for c in ("flat", "rising") for i, q in enumerate(quarters)]
+    fact = spark.createDataFrame(margins, "company_id string, q string, operating_margin double")
+    macro = spark.createDataFrame([(q, 5.0, i / 7) for i, q in enumerate(quarters)], "q string, cpi double, retail_sales double")
+    dated = [df.withColumn("quarter_start", F.to_date("q")) for df in (fact, macro)]
+    found = macro_lag_correlation(*dated, max_lag=1, measures=("cpi", "retail_sales")).collect()
+    assert len(found) == 8
+    for r in found:
+        known = r["company_id"] == "rising" and r["measure"] == "retail_sales"
+        assert (r["correlation"] is not None) == known
+        assert not known or abs(r["correlation"] - 1) < 1e-9

@@ -15,17 +15,12 @@ START = "Query must start with SELECT or WITH."
 FENCED = "```sql\nSELECT 1\n```"
 
 CASES = [
-    ("SELECT a, b FROM t", "ok"),
-    ("WITH x AS (SELECT a FROM t) SELECT max(a) FROM x", "ok"),
-    ("SELECT a FROM t;", "ok"),
-    ("   ", EMPTY),
-    ("EXPLAIN SELECT a FROM t", START),
-    ("DELETE FROM t", START),
-    ("SELECT a FROM (UPDATE t SET a = 2)", "Forbidden keyword(s): set, update."),
-    ("SELECT a FROM t; DROP TABLE t", MULTIPLE),
-    ("SELECT a FROM t; SELECT b FROM u", MULTIPLE),
-    ("ATTACH 'x.db' AS x; SELECT a FROM x.t", MULTIPLE),
-    ("SELECT a FROM t -- never drop it", "ok"),
+    ("with totals as (select 1 as n) select n from totals ;", "ok"),
+    ("VALUES (1)", START),
+    ("select 1 ; -- and then\n select 2", MULTIPLE),
+    ("select vacuum, attach, load", "Forbidden keyword(s): attach, load, vacuum."),
+    ("values (1); vacuum", MULTIPLE),
+    ("vacuum", START),
     (None, EMPTY),
     ("/* delete */ select created_at from t", "ok"),
     ("SELECT replace(a, 'x', 'y') FROM t", "Forbidden keyword(s): replace."),

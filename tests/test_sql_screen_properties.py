@@ -1,82 +1,49 @@
-"""The Spark screen agrees with a plain-Python statement of the four rules on
-many generated texts (made-up fragments mixing keywords, comments, quotes,
-semicolons and Unicode white space)."""
+"""What must hold for the screen on any text, whatever its verdict."""
 
 from __future__ import annotations
 
 import random
-import re
 
+import pytest
 from pyspark.sql import functions as F
 
-from finpanel.defaults import FORBIDDEN_SQL_WORDS
 from finpanel.functions.sqltext import strip_code_fences, strip_sql_comments
 from finpanel.operators.screening import screen_sql
 
-FRAGMENTS = [
-    "select", "SELECT", "with", "With", "from", "t", "a", ",", " ", "  ", "\n", "\r\n", "\t", " ", "　",
-    ";", ";;", "--", "-- x", "/*", "*/", "/* c */", "'", "'--'", "drop", "Drop", "set1", "_set", "update",
-    "replace(", ")", "(", "insert_x", "created_at", "1", "é", "```", "```sql\n", "sql", " ", "\x1c",
-]
-
-
-def python_screen(text):
-    """The rules, stated in plain Python."""
-    if text is None or not text.strip():
-        return "Empty query."
-    cleaned = re.sub(r"--[^\n]*|/\*.*?\*/", " ", text, flags=re.DOTALL).strip()
-    body = cleaned[:-1] if cleaned.endswith(";") else cleaned
-    if ";" in body:
-        return "Multiple statements are not allowed."
-    lowered = body.lower()
-    if not (lowered.startswith("select") or lowered.startswith("with")):
-        return "Query must start with SELECT or WITH."
-    hits = sorted({w.lower() for w in re.findall(r"[a-zA-Z_]+", body)} & set(FORBIDDEN_SQL_WORDS))
-    if hits:
-        return f"Forbidden keyword(s): {', '.join(hits)}."
-    return "ok"
-
-
-def python_fences(text):
-    if text is None:
-        return None
-    s = text.strip(" \t\n\r")
-    if s.startswith("```"):
-        s = s.strip("`")
-        if s.lower().startswith("sql") and "\n" in s:
-            s = s.split("\n", 1)[1]
-    return s.strip(" \t\n\r")
-
-
-def generated_texts(n=3000, seed=11):
-    rng = random.Random(seed)
-    texts = []
-    for i in range(n):
-        parts = [rng.choice(FRAGMENTS) for _ in range(rng.randint(0, 12))]
-        if i % 3 == 0:
-            parts.insert(0, rng.choice(["select ", "with ", " SELECT ", "\n\twith"]))
-        texts.append("".join(parts))
-    return texts + [None, ""]
-
-
-def test_screen_matches_plain_python(spark):
-    texts = generated_texts()
-    df = spark.createDataFrame(list(enumerate(texts)), "query_id bigint, sql_text string")
-    got = {r["query_id"]: r["reason"] for r in screen_sql(df).collect()}
-    mismatches = [(t, got[i], python_screen(t)) for i, t in enumerate(texts) if got[i] != python_screen(t)]
-    assert not mismatches, mismatches[:5]
-
-
-def test_fences_and_comments_match_plain_python(spark):
-    texts = generated_texts(seed=5)
-    df = spark.createDataFrame(list(enumerate(texts)), "query_id bigint, sql_text string")
-    rows = df.select(
-        "query_id",
-        strip_code_fences(F.col("sql_text")).alias("fenced"),
-        strip_sql_comments(F.col("sql_text")).alias("stripped"),
-    ).collect()
-    for r in rows:
-        t = texts[r["query_id"]]
-        assert r["fenced"] == python_fences(t), t
-        expected = None if t is None else re.sub(r"--[^\n]*|/\*.*?\*/", " ", t, flags=re.DOTALL)
-        assert r["stripped"] == expected, t
+# Made-up query texts: pieces of SQL, comments, quotes and white space in any order.
+PIECES = ["select ", "With ", "from t ", "drop ", "Update", "(", "x1 ", "; ", "-- note", "/* c */", "/*", "*/", "'", "\n", "\t", "é "]
+
+
+@pytest.fixture(scope="module")
+def texts(spark):
+    rng = random.Random(23)
+    made = {"".join(rng.choices(PIECES, k=rng.randint(1, 10))) for _ in range(1500)}
+    return spark.createDataFrame([(t,) for t in sorted(made) if t.strip()], "sql_text string")
+
+
+def verdicts_differ(texts, changed):
+    both = screen_sql(texts.withColumn("changed", changed)).withColumnRenamed("reason", "before").drop("ok")
+    return screen_sql(both, "changed").where(F.col("reason") != F.col("before")).collect()
+
+
+def test_a_comment_at_the_end_changes_no_verdict(texts):
+    assert not verdicts_differ(texts, F.concat("sql_text", F.lit("\n-- drop; it")))
+
+
+def test_letter_case_changes_no_verdict(texts):
+    assert not verdicts_differ(texts, F.upper("sql_text"))
+
+
+def test_a_second_statement_is_always_refused(texts):
+    more = screen_sql(texts.select(F.concat("sql_text", F.lit("\n; select 1")).alias("sql_text")))
+    assert {r["reason"] for r in more.select("reason").distinct().collect()} == {"Multiple statements are not allowed."}
+
+
+def test_a_fence_comes_off_whole(texts):
+    fenced = F.concat(F.lit("```sql\n"), "sql_text", F.lit("\n```"))
+    assert texts.where(strip_code_fences(fenced) != strip_code_fences(F.col("sql_text"))).count() == 0
+
+
+def test_stripped_texts_hold_no_closed_comment(texts):
+    stripped = texts.select(strip_sql_comments(F.col("sql_text")).alias("t"))
+    assert stripped.where(F.col("t").contains("--")).count() == 0

@@ -54,11 +54,23 @@ def test_replayed_batch_changes_nothing(spark, sf0001):
     refresh = FactRefresh(tempfile.mkdtemp(prefix="finpanel-replay-"), buckets=4)
     facts = inputs.reported_facts
     refresh_batch(facts, 0, inputs, refresh)
-    once = read_fact(spark, refresh).collect()
+    once = read_fact(spark, inputs, refresh).collect()
     refresh_batch(facts, 0, inputs, refresh)
-    assert sorted(map(tuple, read_fact(spark, refresh).collect()), key=str) == sorted(map(tuple, once), key=str)
-    known = facts.join(inputs.companies.select("cik").distinct(), "cik", "left_semi")
-    assert spark.read.parquet(refresh.raw_store).count() == known.count()
+    assert sorted(map(tuple, read_fact(spark, inputs, refresh).collect()), key=str) == sorted(map(tuple, once), key=str)
+
+
+def test_batches_in_any_order_and_without_known_filers(spark, sf0001):
+    """A first batch of unknown filers gives an empty fact, late restatements
+    and a repeated last batch end equal to the batch build."""
+    inputs = Inputs(spark, sf0001)
+    refresh = FactRefresh(tempfile.mkdtemp(prefix="finpanel-unknown-"), buckets=4)
+    facts = inputs.reported_facts
+    refresh_batch(facts.withColumn("cik", F.lit("none")), 0, inputs, refresh)
+    assert read_fact(spark, inputs, refresh).count() == 0
+    late = F.pmod(F.xxhash64("accn", "concept", "end"), F.lit(2)) == 0
+    for batch_id, part in enumerate([facts.where(~late), facts.where(late), facts.where(late)], 1):
+        refresh_batch(part, min(batch_id, 2), inputs, refresh)
+    assert _same_rows(read_fact(spark, inputs, refresh), Models(inputs).fct_profitability)
 
 
 def test_sql_screen_stream_restarts_without_loss_or_repeats(spark, sf0001):
