@@ -80,7 +80,7 @@ def tokens(html: str) -> Iterator[tuple[str, str, bool, bool, int]]:
 
 
 def main_text(html: str | None, costs: dict[str, float]) -> str:
-    """The text of the best stretch, a line for each block.
+    """The text of the best stretch, an empty line between its blocks.
 
     A word scores 1 and a tag what it costs. Inside an article or main element tags cost
     nothing; on a page that has one, words outside score as tags do, and so do all words
@@ -114,7 +114,7 @@ def main_text(html: str | None, costs: dict[str, float]) -> str:
             line.append(" ")
         elif not aside and (landmark or not marked):
             line.append(text)
-    return "\n".join(x for x in (" ".join(b.split()) for b in [*blocks, "".join(line)]) if x)
+    return "\n\n".join(x for x in (" ".join(b.split()) for b in [*blocks, "".join(line)]) if x)
 
 
 def tag_costs(pages: DataFrame, html_col: str = "html", most_pages: int = 2_000) -> dict[str, float]:
