@@ -7,7 +7,8 @@ All steps are DataFrame operations:
    shared shingles are laid out as windows, each as long as an item.
 2. Windows and items get 64-bit SimHash fingerprints of their words.
 3. A fingerprint is cut into radius + 1 blocks. Two fingerprints within `radius` bits
-   are equal in one block at least, so joining on blocks misses no pair.
+   are equal in one block at least, so joining on blocks misses no pair. A window only
+   meets items of the length it was laid out for.
 4. The pairs left are compared exactly, by the weight of the shingles they share.
 """
 
@@ -110,7 +111,8 @@ def benchmark_matches(
         joined = shingles(tokens, shingle_words, lambda s: F.array_join(s, " "))
         return with_value(with_simhash(rows, fingerprint, tokens), shingle_set, F.array_distinct(joined)).drop(tokens).select("*", F.explode(blocks(F.col(fingerprint), radius)).alias("block"))
 
-    near = indexed(windows, "window", "print", "own").join(indexed(items.drop("item_text"), "item_words", "item_print", "other"), "block")
+    sized = items.select("item_id", "item_words", F.size("item_words").alias("length"))
+    near = indexed(windows, "window", "print", "own").join(indexed(sized, "item_words", "item_print", "other"), ["length", "block"])
     near = near.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
     common = weight(F.array_intersect("own", "other"))
     similar = near.withColumn("similarity", common / (weight(F.col("own")) + weight(F.col("other")) - common)).where(F.col("similarity") >= least_similarity)
