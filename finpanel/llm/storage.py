@@ -26,6 +26,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def spread(places: DataFrame, *keys: str) -> DataFrame:
+    """Rows that name places in files, dealt out over as many tasks as shuffles have.
+
+    Adaptive execution would join partitions so small into one task, which would then
+    read all files.
+    """
+    return places.repartition(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
     """The file system of a shared folder, and the folder's path in it."""
     if "://" not in uri and not uri.startswith("file:"):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from finpanel.llm.pair_grammar import Segment, pack
-from finpanel.llm.storage import file_system, new_folder, stored
+from finpanel.llm.storage import file_system, new_folder, spread, stored
 
 #: Stands for a null document id in the files.
 NO_ID = -(2**63)
@@ -144,4 +144,4 @@ def read_token_files(segments: DataFrame) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return segments.repartition("path", "at").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return spread(segments, "path", "at").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
