@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.llm.seekable_zstd import FrameReader, FrameWriter
-from finpanel.llm.storage import file_system, new_folder, stored
+from finpanel.llm.storage import file_system, new_folder, spread, stored
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
@@ -130,5 +130,5 @@ def read_bundles(index: DataFrame) -> DataFrame:
                     )
                 yield pa.RecordBatch.from_pylist(rows, pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]))
 
-    frames = index.select("path", "frame").distinct()
+    frames = spread(index.select("path", "frame").distinct(), "path", "frame")
     return frames.mapInArrow(read, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
