@@ -1,31 +1,26 @@
-"""Finding benchmark items in documents, with SimHash fingerprints of item-sized windows.
+"""Finding benchmark items in documents, by comparing every item-sized window of words.
 
 All steps are DataFrame operations:
 
-1. Words are runs of letters and digits, in lower case. A window that shares no
-   shingle with an item can't be similar to it, so only stretches of text around
-   shared shingles are laid out as windows, each as long as an item.
-2. Windows and items get 64-bit SimHash fingerprints of their words.
-3. A fingerprint is cut into radius + 1 blocks. Two fingerprints within `radius` bits
-   are equal in one block at least, so joining on blocks misses no pair. A window only
-   meets items of the length it was laid out for.
-4. The pairs left are compared exactly, by the weight of the shingles they share.
+1. Words are runs of letters and digits, in lower case; a shingle is a run of words.
+2. A window similar to an item shares so much of the item's weight that it has at least one
+   of the item's rarest shingles. Only documents with one of those are compared with it, so
+   no match is missed.
+3. Each place of a shingle in a document adds its weight to the windows that hold it. Running
+   sums of these additions give the exact similarity of all windows, in time linear in the
+   document's length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finpanel.llm.storage import stored
+
 NO_WORD = r"[^\p{L}\p{N}]+"
-#: One bit of a hash goes to each of 4 counters of 16 bits in a long; 16 longs count all bits.
-LANES = 4
-LANE_ONES = 0x0001000100010001
-#: Words counted at once, so that no counter overflows.
-MOST_COUNTED = 32_767
 
 
 def words(text: Column) -> Column:
@@ -46,33 +41,34 @@ def shingles(tokens: str, length: int, make: Callable[[Column], Column]) -> Colu
     return F.transform(F.when(F.size(tokens) > 0, starts).otherwise(F.array().cast("array<int>")), lambda i: make(F.slice(tokens, i, length)))
 
 
-def with_simhash(df: DataFrame, name: str, tokens: str) -> DataFrame:
-    """`df` with the 64-bit SimHash of up to 32,767 words: a bit is set if more than half of the words' hashes set it."""
-    zero, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    hashed = with_value(df, "_hashes", F.transform(F.slice(tokens, 1, MOST_COUNTED), lambda w: F.xxhash64(w)))
-
-    def ones(k: int) -> Column:
-        return F.aggregate("_hashes", zero, lambda total, h: total + F.shiftrightunsigned(h, k).bitwiseAND(F.lit(LANE_ONES)))
+def weighed(tokens: Column) -> Column:
+    """A shingle's hash, and its weight: as much as it has characters."""
+    return F.struct(F.xxhash64(tokens).alias("shingle"), F.char_length(F.array_join(tokens, " ")).cast("long").alias("weight"))
 
-    counted = with_value(hashed, "_counts", F.array(*(ones(k) for k in range(64 // LANES))))
-    bits = [
-        F.when(F.shiftrightunsigned(F.col("_counts")[k], 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.size("_hashes"), F.shiftleft(one, 16 * lane + k)).otherwise(zero)
-        for k in range(64 // LANES)
-        for lane in range(LANES)
-    ]
-    return with_value(counted, name, reduce(Column.bitwiseOR, bits)).drop("_hashes", "_counts")
 
+def rarest(parts: DataFrame, least_similarity: float) -> DataFrame:
+    """(item, shingle): so many of each item's rarest shingles that the others weigh too little for a match."""
+    ranked = parts.join(parts.groupBy("shingle").agg(F.count("*").alias("n_items")), "shingle")
+    before = F.sum("weight").over(Window.partitionBy("item").orderBy("n_items", "shingle").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("weight")
+    # The small addition keeps rounding from leaving out a shingle.
+    return ranked.withColumn("before", before).where(F.col("before") <= (1 - least_similarity + 1e-9) * F.col("item_weight")).select("item", "shingle")
 
-def blocks(fingerprint: Column, radius: int) -> Column:
-    """The fingerprint's radius + 1 blocks, each with its number."""
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    parts = [F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) for a, b in zip(edges, edges[1:], strict=False)]
-    return F.array(*(F.struct(F.lit(i).alias("number"), p.alias("bits")) for i, p in enumerate(parts)))
 
+def window_similarities(places: DataFrame) -> DataFrame:
+    """(key, item, first_word, similarity) of all windows, from (key, item, item_weight, length, at, previous, weight, shared).
 
-def weight(shingle_set: Column) -> Column:
-    """Total weight of shingles; each weighs as much as it has characters."""
-    return F.char_length(F.array_join(shingle_set, ""))
+    A window is `length` shingles long, or shorter at the text's end. A shingle that it
+    repeats counts once: at its first place in the window.
+    """
+    shared = F.when(F.col("shared"), F.col("weight")).otherwise(0)
+    first = F.greatest(F.coalesce(F.col("previous") + 1, F.lit(0)), F.col("at") - F.col("length") + 1)
+    enters = F.struct(first.alias("first_word"), F.col("weight").alias("own"), shared.alias("common"))
+    leaves = F.struct((F.col("at") + 1).alias("first_word"), (-F.col("weight")).alias("own"), (-shared).alias("common"))
+    changes = places.select("key", "item", "item_weight", F.inline(F.array(enters, leaves)))
+    summed = changes.groupBy("key", "item", "item_weight", "first_word").agg(F.sum("own").alias("own"), F.sum("common").alias("common"))
+    so_far = Window.partitionBy("key", "item").orderBy("first_word").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    held = summed.select("key", "item", "item_weight", "first_word", F.sum("own").over(so_far).alias("own"), F.sum("common").over(so_far).alias("common"))
+    return held.select("key", "item", "first_word", (F.col("common") / (F.col("own") + F.col("item_weight") - F.col("common"))).alias("similarity"))
 
 
 def benchmark_matches(
@@ -84,7 +80,6 @@ def benchmark_matches(
     item_text_col: str = "text",
     shingle_words: int = 5,
     least_similarity: float = 0.8,
-    radius: int = 9,
 ) -> DataFrame:
     """(id, item_id, similarity, first_word): benchmark items that documents contain.
 
@@ -94,30 +89,28 @@ def benchmark_matches(
     and one row in the result. Null and blank texts match nothing, nor do null item ids'
     texts get lost: their matches have a null item_id. Both tables may be empty.
     """
-    items = with_value(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text")), "item_words", words(F.col("item_text"))).where(F.size("item_words") > 0)
-    # Where an item with a shingle at this place would begin, and how long it would be.
-    anchors = items.select(F.size("item_words").alias("length"), F.posexplode(shingles("item_words", shingle_words, F.xxhash64)).alias("place", "shingle")).distinct()
-
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("doc_text"))
-    found = with_value(texts, "doc_words", words(F.col("doc_text"))).select("id", F.posexplode(shingles("doc_words", shingle_words, F.xxhash64)).alias("at", "shingle")).join(anchors, "shingle")
-    places = found.select("id", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("first_word"), "length").distinct()
-    by_doc = places.groupBy("id").agg(F.collect_set(F.struct("first_word", "length")).alias("places"))
-
-    held = texts.join(by_doc.withColumnRenamed("id", "found_id"), F.col("id").eqNullSafe(F.col("found_id")))
-    each = with_value(held, "doc_words", words(F.col("doc_text"))).select("id", "doc_words", F.explode("places").alias("place"))
-    windows = with_value(each.select("id", "place.first_word", "place.length", "doc_words"), "window", F.slice("doc_words", F.col("first_word") + 1, F.col("length"))).drop("doc_words").where(F.size("window") > 0)
-
-    def indexed(rows: DataFrame, tokens: str, fingerprint: str, shingle_set: str) -> DataFrame:
-        joined = shingles(tokens, shingle_words, lambda s: F.array_join(s, " "))
-        return with_value(with_simhash(rows, fingerprint, tokens), shingle_set, F.array_distinct(joined)).drop(tokens).select("*", F.explode(blocks(F.col(fingerprint), radius)).alias("block"))
-
-    sized = items.select("item_id", "item_words", F.size("item_words").alias("length"))
-    near = indexed(windows, "window", "print", "own").join(indexed(sized, "item_words", "item_print", "other"), ["length", "block"])
-    near = near.where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
-    common = weight(F.array_intersect("own", "other"))
-    similar = near.withColumn("similarity", common / (weight(F.col("own")) + weight(F.col("other")) - common)).where(F.col("similarity") >= least_similarity)
+    worded = with_value(benchmark.select(F.col(item_col).alias("item_id"), F.col(item_text_col).alias("item_text")), "item_words", words(F.col("item_text"))).where(F.size("item_words") > 0)
+    items = with_value(worded, "item", F.unhex(F.sha2(F.array_join("item_words", " "), 256)))
+    length = F.greatest(F.size("item_words") - shingle_words + 1, F.lit(1))
+    parts = with_value(items, "length", length).select("item", "length", F.inline(shingles("item_words", shingle_words, weighed))).distinct()
+    sizes = parts.groupBy("item", "length").agg(F.sum("weight").alias("item_weight"))
+    # Once it is stored its size is known, and documents aren't shuffled to meet a small benchmark.
+    rare = stored(rarest(parts.join(sizes.drop("length"), "item"), least_similarity), "rare-shingles")
+
+    texts = with_value(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("doc_text")), "key", F.unhex(F.sha2("doc_text", 256)))
+    found = with_value(texts, "doc_words", words(F.col("doc_text"))).select("id", "key", F.explode(shingles("doc_words", shingle_words, F.xxhash64)).alias("shingle")).join(rare, "shingle")
+    pairs = stored(found.select("id", "key", "item").distinct(), "benchmark-pairs")
+
+    held = texts.select("key", "doc_text").join(pairs.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    runs = with_value(held, "doc_words", words(F.col("doc_text"))).select("key", F.posexplode(shingles("doc_words", shingle_words, weighed)).alias("at", "run")).select("key", "at", "run.*")
+    previous = F.lag("at").over(Window.partitionBy("key", "shingle").orderBy("at"))
+    compared = runs.withColumn("previous", previous).join(pairs.select("key", "item").distinct(), "key").join(sizes, "item")
+    places = compared.join(parts.select("item", "shingle", F.lit(True).alias("shared")), ["item", "shingle"], "left")
+
+    similar = window_similarities(places).where(F.col("similarity") >= least_similarity)
+    matches = pairs.join(similar, ["key", "item"]).join(items.select("item_id", "item").distinct(), "item")
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"))).alias("best")
-    return similar.groupBy("id", "item_id").agg(best).select("id", "item_id", "best.similarity", (-F.col("best.before")).alias("first_word"))
+    return matches.groupBy("id", "item_id").agg(best).select("id", "item_id", "best.similarity", (-F.col("best.before")).alias("first_word"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:

@@ -153,6 +153,41 @@ def test_leaked_items_are_found_and_their_documents_go(spark, docs, no_docs):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def plain_similarity(text: str, item: str) -> float:
+    """The highest similarity with `item` of all windows as long as it."""
+
+    def runs(words: list[str]) -> set[str]:
+        return {" ".join(words[i : i + 5]) for i in range(max(len(words) - 4, 1))}
+
+    def weight(found: set[str]) -> int:
+        return sum(map(len, found))
+
+    words, wanted = text.split(), item.split()
+    windows = [runs(words[i : i + len(wanted)]) for i in range(len(words))]
+    return max(weight(w & runs(wanted)) / weight(w | runs(wanted)) for w in windows)
+
+
+def test_items_cut_short_or_continued_differently_are_found(spark):
+    """Made-up items in documents, with other words at their start, their end, both or in the middle."""
+    rng = random.Random(12)
+    items = [made_text(rng, rng.randint(25, 60)) for _ in range(40)]
+    texts = []
+    for item in items:
+        words = item.split()
+        for first, last in [(0, 3), (0, 5), (3, 0), (5, 0), (2, 2), (3, 3)]:
+            kept = " ".join(words[first : len(words) - last])
+            texts.append(f"{made_text(rng, 20 + first)} {kept} {made_text(rng, 20 + last)}")
+        half = len(words) // 2
+        texts.append(" ".join([*words[:half], "inserted", *words[half:]]))
+        texts.append(" ".join([*words[half:], *words[:half], *words[half:]]))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_matches(rows, spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    best = {(i, i // 8): plain_similarity(t, items[i // 8]) for i, t in enumerate(texts)}
+    expected = {k: s for k, s in best.items() if s >= 0.8}
+    assert len(expected) > 150
+    assert {(r["id"], r["item_id"]): r["similarity"] for r in found.collect()} == pytest.approx(expected)
+
+
 def test_scores_match_counting_all_other_documents(spark, no_docs):
     texts = ["a b a c", "A b d", "b a b a b", "zz", None, " ", "a b a c"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
