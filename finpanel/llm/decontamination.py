@@ -113,10 +113,13 @@ def benchmark_matches(
     return matches.groupBy("id", "item_id").agg(best).select("id", "item_id", "best.similarity", (-F.col("best.before")).alias("first_word"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of `docs` that contain no benchmark item; all columns, repeats and rows without an id stay.
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of `docs` that contain no benchmark item, repeats included; all columns stay.
 
-    Rows that share their id with a contaminated one go with it.
+    Rows that share their id with a contaminated one go with it. A row without an id is
+    told by its text, so it only goes if that contains an item.
     """
-    found = benchmark_matches(docs, benchmark, id_col=id_col, **options).select(F.col("id").alias("_found_id")).distinct()
-    return docs.join(found, docs[id_col] == found["_found_id"], "left_anti")
+    own = F.coalesce(F.concat(F.lit("id "), F.col(id_col).cast("string")), F.concat(F.lit("text "), F.sha2(text_col, 256)))
+    keyed = docs.withColumn("_row_key", own)
+    found = benchmark_matches(keyed, benchmark, id_col="_row_key", text_col=text_col, **options).select(F.col("id").alias("_row_key")).distinct()
+    return keyed.join(found, "_row_key", "left_anti").select(*docs.columns)

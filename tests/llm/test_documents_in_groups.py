@@ -188,6 +188,13 @@ def test_items_cut_short_or_continued_differently_are_found(spark):
     assert {(r["id"], r["item_id"]): r["similarity"] for r in found.collect()} == pytest.approx(expected)
 
 
+def test_rows_without_an_id_go_by_their_own_text(spark):
+    item = made_text(random.Random(3), 30)
+    rows = spark.createDataFrame([(None, f"see {item} here"), (None, "other words"), (None, None), (1, item), (1, "shares the id"), (2, "stays")], "doc_id long, text string")
+    kept = drop_contaminated(rows, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {tuple(r) for r in kept.collect()} == {(None, "other words"), (None, None), (2, "stays")}
+
+
 def test_scores_match_counting_all_other_documents(spark, no_docs):
     texts = ["a b a c", "A b d", "b a b a b", "zz", None, " ", "a b a c"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
