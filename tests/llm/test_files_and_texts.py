@@ -114,3 +114,16 @@ def test_surrogates_keep_type_and_coreference(spark):
     assert [r["text"] for r in found[2:5]] == texts[2:5] and [r["n_replaced"] for r in found[2:5]] == [0, 0, 0]
     again = replace_personal_data(docs, "key").orderBy("doc_id").collect()
     assert again == found and replace_personal_data(docs.limit(0), "key").count() == 0
+
+
+def test_phone_numbers_of_all_formats_are_replaced(spark):
+    """Made-up phone numbers, and numbers that are none."""
+    phones = ["+14155552671", "+49 30 12345678", "030 1234567", "+33 6 12 34 56 78", "+1 (017) 555-7713", "030/1234567", "+49 (0)30 1234567", "(030) 123 45 67", "0301234567", "415-555-2671"]
+    others = ["0.123456789", "01/02/2024 10:30", "1234567", "12 34 56", "2024-01-15", "1.234.567"]
+    docs = spark.createDataFrame(list(enumerate(f"Call {x}, now" for x in phones + others)), "doc_id long, text string")
+    found = [r for r in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    assert [r["n_replaced"] for r in found] == [1] * len(phones) + [0] * len(others)
+    for phone, r in zip(phones, found, strict=False):
+        new = r["text"].removeprefix("Call ").removesuffix(", now")
+        assert new != phone and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", phone)
+    assert found[0]["text"].startswith("Call +1") and found[1]["text"].startswith("Call +49 ") and found[2]["text"].startswith("Call 0")
