@@ -127,3 +127,15 @@ def test_phone_numbers_of_all_formats_are_replaced(spark):
         new = r["text"].removeprefix("Call ").removesuffix(", now")
         assert new != phone and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", phone)
     assert found[0]["text"].startswith("Call +1") and found[1]["text"].startswith("Call +49 ") and found[2]["text"].startswith("Call 0")
+
+
+def test_people_keep_their_surrogates_wherever_a_text_names_them(spark):
+    """Made-up persons."""
+    texts = ["Mr. John Smith called. Smith said that John Smith's car, not Smithson's, is Smith's.", "Dr. Ada Quill and Prof. Brandt met. Quill left.", "See you.\nBest regards,\nJane Doerr", "Frau Dr. Eva Lindt. Lindt!"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = [r["text"] for r in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    given, surname = re.match(r"Mr\. (\S+) (\S+) called", found[0]).groups()
+    assert found[0] == texts[0].replace("Smithson", "@").replace("John", given).replace("Smith", surname).replace("@", "Smithson") and surname != "Smith"
+    assert re.fullmatch(r"Dr\. \S+ (\S+) and Prof\. \S+ met\. \1 left\.", found[1]) and re.fullmatch(r"Frau Dr\. \S+ (\S+)\. \1!", found[3])
+    assert found[2].startswith("See you.\nBest regards,\n")
+    assert not re.search("Quill|Brandt|Jane|Doerr|Lindt", " ".join(found))
