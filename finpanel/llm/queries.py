@@ -13,6 +13,8 @@ from finpanel.llm import reply_trees
 from finpanel.llm.backoff_scores import backoff_scores
 from finpanel.llm.compression_rules import keep_passing, measures
 from finpanel.llm.decontamination import benchmark_matches, drop_contaminated
+from finpanel.llm.exact_dedup import exact_groups
+from finpanel.llm.filter_audit import audit_documents
 from finpanel.llm.main_text import extracted, tag_costs
 from finpanel.llm.simhash_dedup import drop_near_duplicates, near_duplicates
 from finpanel.llm.source_mix import mix, mixed_documents
@@ -106,6 +108,16 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_matches(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).withColumnRenamed("id", "doc_id")
 
 
+def filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from all documents, in every order."""
+    return audit_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that differ in nothing but the case of A-Z; the latest one stays."""
+    return exact_groups(table(spark, data_dir, "documents"), keep="largest").withColumnRenamed("id", "doc_id")
+
+
 def passing_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return keep_passing(docs)
