@@ -17,7 +17,12 @@ from pyspark.sql import functions as F
 from finpanel.functions.dates import parse_iso_date, period_days as days_between, quarter_start
 from finpanel.functions.finance import surrogate_key as row_key
 from finpanel.functions.periods import classify_period as period_type
-from finpanel.operators import ingest, panel, quality, quarantine, reports, resolve, screening, staging, tagging
+from finpanel.operators import companies as company_rows
+from finpanel.operators import (
+    durability, history, ingest, panel, quality, quarantine, reports, resolve, revisions, screening, staging, tagging,
+    trailing,
+)
+from finpanel.plans import publishing
 from finpanel.plans import warehouse as wh
 from finpanel.plans.models import Models
 from finpanel.session import job_folder
@@ -203,6 +208,11 @@ def derive_q4_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve.derive_q4_flows(resolve.resolve_facts(models(spark, data_dir).stg_sec_financials))
 
 
+def figure_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value of each panel figure, with the days on which it was the known one."""
+    return history.figure_history(models(spark, data_dir).stg_sec_financials)
+
+
 # ---- panel steps -------------------------------------------------------------
 
 
@@ -296,14 +306,14 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.preview_rows(_fact(spark, data_dir))
 
 
-def latest_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each company's latest fact row."""
-    return reports.latest_quarter(reports.filter_year_range(_fact(spark, data_dir)))
+def latest_quarter(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
+    """Each company's latest fact row, by default over all years."""
+    return reports.latest_quarter(reports.filter_year_range(_fact(spark, data_dir), lo, hi))
 
 
-def has_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def has_prior_year(spark: SparkSession, data_dir: str, lo: int | None = None, hi: int | None = None) -> DataFrame:
     """Whether each company's latest quarter has its prior-year quarter."""
-    fact = reports.filter_year_range(report_models(spark, data_dir).fct_profitability)
+    fact = reports.filter_year_range(report_models(spark, data_dir).fct_profitability, lo, hi)
     return reports.has_prior_year(reports.latest_quarter(fact), fact).select("company_id", "quarter_start", "has_prior")
 
 
@@ -344,12 +354,12 @@ def macro_by_quarter(spark: SparkSession, data_dir: str, macro: str = "cpi") ->
 
 def macro_overlay(
     spark: SparkSession, data_dir: str, margin: str = "operating_margin", macro: str = "cpi",
-    lo: int | None = None, hi: int | None = None,
+    lo: int | None = None, hi: int | None = None, companies: list[str] | None = None,
 ) -> DataFrame:
-    """A margin of every company next to a macro measure, in long form."""
+    """A margin of every company, or of those listed, next to a macro measure, in long form."""
     m = report_models(spark, data_dir)
     return reports.macro_overlay(
-        reports.filter_year_range(m.fct_profitability, lo, hi), m.series_catalog, margin=margin, macro=macro
+        reports.filter_year_range(m.fct_profitability, lo, hi), m.series_catalog, margin=margin, macro=macro, companies=companies
     )
 
 
@@ -376,14 +386,42 @@ def pivot_companies(
     return reports.pivot_companies(m.fct_profitability, companies, margin)
 
 
-def margin_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread of each company's operating margin over time."""
-    return reports.margin_stability(reports.filter_year_range(_fact(spark, data_dir)))
+def margin_stability(
+    spark: SparkSession, data_dir: str, margin: str = "operating_margin", lo: int | None = None, hi: int | None = None
+) -> DataFrame:
+    """Spread of one margin of each company over time."""
+    return reports.margin_stability(reports.filter_year_range(_fact(spark, data_dir), lo, hi), margin)
+
+
+def peer_margin_quantiles(spark: SparkSession, data_dir: str, margin: str = "operating_margin") -> DataFrame:
+    """Approximate quartiles of one margin across companies per quarter."""
+    return reports.peer_margin_quantiles(_fact(spark, data_dir), margin)
+
+
+def strategy_durability(
+    spark: SparkSession, data_dir: str, margin: str = "operating_margin", macro: str = "cpi",
+    lo: int | None = None, hi: int | None = None,
+) -> DataFrame:
+    """Level and steadiness of each strategy's margins while a macro measure rises or falls."""
+    m = models(spark, data_dir)
+    return durability.strategy_durability(
+        reports.filter_year_range(m.fct_profitability, lo, hi), m.stg_fred_macro, margin, macro
+    )
+
+
+def trailing_year_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profit figures and margins over the last four quarters, per company and quarter."""
+    return trailing.trailing_year_profitability(models(spark, data_dir).stg_sec_financials)
 
 
-def peer_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate quartiles of operating margin across companies per quarter."""
-    return reports.peer_margin_quantiles(_fact(spark, data_dir))
+def publish_reports(
+    spark: SparkSession, data_dir: str, margin: str = "operating_margin", macro: str = "cpi",
+    lo: int | None = None, hi: int | None = None,
+) -> DataFrame:
+    """Build the fact once, store the six dashboard reports from it and return their row counts."""
+    return publishing.publish_reports(
+        models(spark, data_dir), default_warehouse(spark, data_dir, "reports"), margin, macro, lo, hi
+    )
 
 
 # ---- quality -----------------------------------------------------------------
@@ -440,6 +478,26 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conform_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dimension row per company; ids whose rows contradict each other are
+    set aside, with all their rows and the reason, in a table of their own."""
+    delivered = Inputs(spark, data_dir).companies
+    target = default_warehouse(spark, data_dir, "companies")
+    target.ensure(spark, target.marts_namespace)
+    verdicts = save_table(company_rows.company_verdicts(delivered), *target.table(target.marts_namespace, "company_verdicts"))
+    save_table(
+        company_rows.contradicting_companies(delivered, verdicts),
+        *target.table(target.marts_namespace, "contradicting_companies"),
+    )
+    return company_rows.conform_companies(verdicts)
+
+
+def unmatched_filers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filers missing from the company dimension, with what each would add."""
+    m = models(spark, data_dir)
+    return company_rows.unmatched_filers(m.reported_facts, m.concept_tags, m.companies)
+
+
 # ---- screening and validation ------------------------------------------------
 
 
@@ -506,6 +564,12 @@ def ingest_macro_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.land_macro_series(Inputs(spark, data_dir), default_warehouse(spark, data_dir, "ingest"))
 
 
+def macro_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the landed series documents would change in the stored macro table."""
+    i = Inputs(spark, data_dir)
+    return revisions.macro_revisions(i.macro_observations, documents.flatten_series_observations(i.landed_files))
+
+
 def stack_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw facts and flattened documents stacked by column name."""
     i = Inputs(spark, data_dir)
@@ -544,8 +608,13 @@ GROUP BY company_id, year
 """
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = ADHOC_EXAMPLE_SQL) -> DataFrame:
-    """Run a SELECT over the marts (by default: margins per company and year)."""
+def adhoc_sql(
+    spark: SparkSession, data_dir: str, sql: str = ADHOC_EXAMPLE_SQL, published: wh.Warehouse | None = None
+) -> DataFrame:
+    """Run a SELECT (by default: margins per company and year) over the marts:
+    those in the warehouse `published`, or else computed from the raw tables."""
+    if published:
+        return wh.adhoc_sql(spark, sql, publishing.read_marts(spark, published))
     m = models(spark, data_dir)
     return wh.adhoc_sql(spark, sql, {"fct_profitability": m.fct_profitability, "dim_company": m.dim_company})
 

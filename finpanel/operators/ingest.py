@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.defaults import OBSERVATION_START, TAXONOMY, UNIT
+from finpanel.session import shared_work_dir
 from finpanel.operators.tagging import TAGGED_FACT_COLUMNS, dim_company, filter_observation_start, tag_series
 from finpanel.sources.documents import (
     COMPANY_FACTS_PREFIX,
@@ -88,9 +89,11 @@ def check_coverage(
 ) -> DataFrame:
     """Expected companies and measured series missing from the raw tables,
     and the filings table itself when it is empty.  Full coverage gives no
-    rows."""
+    rows.  The companies found in the facts are stored once, so that the facts
+    are scanned once for both."""
+    shared_work_dir(tagged_facts.sparkSession)
     expected_companies = companies.select(F.col("company_id").alias("item")).distinct()
-    seen_companies = tagged_facts.select(F.col("company_id").alias("item")).distinct()
+    seen_companies = tagged_facts.select(F.col("company_id").alias("item")).distinct().checkpoint()
     missing_companies = expected_companies.join(seen_companies, "item", "left_anti").select(
         F.lit("company").alias("kind"), "item"
     )

@@ -103,3 +103,12 @@ SELECT company_id, year, count(*) AS quarters, avg(gross_margin) AS avg_gross_ma
 FROM fct_profitability
 WHERE year IS NOT NULL
 GROUP BY company_id, year"""
+
+# Rows of each stored report; every fact row of a dated quarter is in the series.
+PUBLISH_REPORTS_SQL = f"""WITH {FACT_FILTERED_CTES}
+SELECT 'kpi_snapshot' AS report, count(*) AS row_count FROM kpi
+UNION ALL SELECT 'margin_gap', count(*) FROM margin_gap
+UNION ALL SELECT 'widest_margin_gap', count(DISTINCT pair_id) FROM margin_gap
+UNION ALL SELECT 'margin_series', count(*) FROM fact
+UNION ALL SELECT 'revenue_billions', count(*) FROM fact
+UNION ALL SELECT 'macro_overlay', count(*) + count(DISTINCT quarter_start) FROM fact"""

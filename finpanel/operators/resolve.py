@@ -144,33 +144,52 @@ def restatement_report(staged: DataFrame) -> DataFrame:
     )
 
 
-def derive_q4_flows(resolved: DataFrame) -> DataFrame:
-    """Fourth-quarter flows as the annual figure minus the nine-month figure
-    of the same company, metric and period start, where the quarter has no
-    standalone figure.  Of several nine-month facts the latest-ending one is
-    used; negative results are kept.
-
-    The resolved facts are read once: one exchange on company and metric serves
-    the window that finds the nine-month figure of a period start and the one
-    that finds a quarter's standalone figure."""
+def quarter_candidates(resolved: DataFrame) -> DataFrame:
+    """Resolved flow facts that tell of a quarter: its standalone figures and,
+    as `_derived`, annual figures with the nine-month figure of the same
+    company, metric and period start where the quarter has no standalone one.
+    Of several nine-month facts the latest-ending one is used.
+
+    The resolved facts are read once: one exchange on the company, which has few
+    of them left, serves the window that finds the nine-month figure of a period
+    start and the one that finds a quarter's standalone figure."""
     flows = resolved.where(
         F.col("metric").isin(*FLOW_METRICS) & F.col("period_type").isin("annual", "ytd9", "quarter")
-    ).repartition("company_id", "metric")
+    ).repartition("company_id")
     same_start = Window.partitionBy("company_id", "metric", "period_start")
     same_quarter = Window.partitionBy("company_id", "metric", "quarter_start")
     nine_months = F.when(F.col("period_type") == F.lit("ytd9"), F.struct("period_end", "value"))
+    standalone = F.col("period_type") == F.lit("quarter")
+    derived = (
+        (F.col("period_type") == F.lit("annual"))
+        & F.col("period_start").isNotNull()
+        & F.col("_nine_months").isNotNull()
+        & (~F.col("_standalone") | F.col("quarter_start").isNull())
+    )
     return (
         flows.withColumn("_nine_months", F.max(nine_months).over(same_start))
-        .withColumn("_standalone", F.max(F.col("period_type") == F.lit("quarter")).over(same_quarter))
-        .where((F.col("period_type") == F.lit("annual")) & F.col("period_start").isNotNull())
-        .where(F.col("_nine_months").isNotNull() & (~F.col("_standalone") | F.col("quarter_start").isNull()))
-        .select(
-            "company_id", "quarter_start", "metric",
-            (F.col("value") - F.col("_nine_months.value")).alias("value"),
+        .withColumn("_standalone", F.max(standalone).over(same_quarter))
+        .withColumn("_derived", derived)
+        .where(standalone | F.col("_derived"))
+        .withColumn(
+            "value", F.when(F.col("_derived"), F.col("value") - F.col("_nine_months.value")).otherwise(F.col("value"))
         )
     )
 
 
+def derive_q4_flows(resolved: DataFrame) -> DataFrame:
+    """Fourth-quarter flows as the annual figure minus the nine-month figure,
+    where the quarter has no standalone figure; negative results are kept."""
+    return quarter_candidates(resolved).where("_derived").select(*LONG_COLUMNS)
+
+
+def quarterly_flows(staged: DataFrame) -> DataFrame:
+    """The income-statement figure of every company, quarter and metric:
+    the standalone quarter's, or else the derived fourth quarter's."""
+    scoped = staged.where(F.col("metric").isin(*FLOW_METRICS) & F.col("period_type").isin("annual", "ytd9", "quarter"))
+    return quarter_candidates(resolve_facts(scoped, tie_break=False)).select(*LONG_COLUMNS)
+
+
 def restated_quarter_impact(staged: DataFrame, metric: str = "revenue", period_type: str = "quarter") -> DataFrame:
     """How far restatements moved a panel figure: per company and quarter,
     among the facts of the tag resolution prefers (the group's lowest

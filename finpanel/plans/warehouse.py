@@ -31,11 +31,12 @@ RAW_INPUTS = ("reported_facts", "macro_observations")
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where published tables live: a root folder and two namespaces."""
+    """Where published tables live: a root folder and its namespaces."""
 
     root: str
     raw_namespace: str = "raw"
     marts_namespace: str = "marts"
+    reports_namespace: str = "reports"
 
     def location(self, namespace: str) -> str:
         return f"{self.root.rstrip('/')}/{namespace}.db"

@@ -11,15 +11,21 @@ exactly as written (`1.50`, `12345678.25`, `-1.5e3`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMPANY_FACTS_PREFIX = "companyfacts/"
 SERIES_PREFIX = "series/"
 
-# A `val` field and its unquoted number.
-NUMBER_VALUE = r'("val"\s*:\s*)(-?[0-9][0-9.eE+-]*)'
+# A `val` field and its unquoted number, whole and as JSON writes it.
+NUMBER_VALUE = r'("val"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?=\s*[,}])'
+
+# Spark reads single quotes and NaN by default, JSON has neither.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A field of the object put behind a body to tell where it ends.
+END_MARK = "_end_of_document"
 
 OBSERVATION_FIELDS = T.StructType(
     [
@@ -98,15 +104,22 @@ def latest_documents(landed: DataFrame, prefix: str) -> DataFrame:
     )
 
 
+def parse_json(body: Column, schema: T.StructType) -> Column:
+    """The fields in `schema` of a text that is exactly one JSON object, else NULL.
+
+    The text is read as the first of two elements of an array, the second being
+    a mark: text after the object, a bracket too many or a second object then
+    spoil the array, or the mark isn't its second element."""
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField(END_MARK, T.BooleanType())]))
+    parsed = F.from_json(F.concat(F.lit("["), body, F.lit(f',{{"{END_MARK}":true}}]')), marked, STRICT_JSON)
+    document = F.struct(*(F.get(parsed, F.lit(0))[f.name].alias(f.name) for f in schema.fields))
+    return F.when((F.size(parsed) == 2) & F.get(parsed, F.lit(0)).isNotNull() & F.get(parsed, F.lit(1))[END_MARK], document)
+
+
 def parse_documents(docs: DataFrame, schema: T.StructType) -> DataFrame:
     """Parse `body` into a `doc` struct, NULL unless the body is exactly one
-    valid JSON document.
-
-    The body is read as the only element of an array: text after the document,
-    a brace too many or a second document then spoil the array or its length."""
-    body = F.regexp_replace("body", NUMBER_VALUE, '$1"$2"')
-    parsed = docs.withColumn("_docs", F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schema)))
-    return parsed.withColumn("doc", F.when(F.size("_docs") == 1, F.col("_docs")[0])).drop("_docs")
+    valid JSON document."""
+    return docs.withColumn("doc", parse_json(F.regexp_replace("body", NUMBER_VALUE, '$1"$2"'), schema))
 
 
 def unparseable_documents(parsed: DataFrame) -> DataFrame:
@@ -189,15 +202,72 @@ def scan_landed_folder(spark: SparkSession, folder: str) -> DataFrame:
     file's modification time).
 
     Each file is one row, read whole: a multi-line JSON file is not
-    splittable, so parallelism comes from having one file per document."""
-    files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
-        .text(folder)
-    )
+    splittable, so parallelism comes from having one file per document.
+    Spark skips files without content."""
+    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     return files.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("path"),
+        relative_path(F.col("_metadata.file_path")).alias("path"),
         F.col("value").alias("body"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
     )
+
+
+def relative_path(uri: Column) -> Column:
+    """The last two components of a file's URI, decoded."""
+    return F.url_decode(F.replace(F.regexp_extract(uri, r"([^/]+/[^/]+)$", 1), F.lit("+"), F.lit("%2B")))
+
+
+# What is counted of a document, its observations kept as text.
+COUNTED_SCHEMA = T.StructType(
+    [
+        T.StructField(
+            "facts",
+            T.MapType(
+                T.StringType(),
+                T.MapType(
+                    T.StringType(),
+                    T.StructType([T.StructField("units", T.MapType(T.StringType(), T.ArrayType(T.StringType())))]),
+                ),
+            ),
+        ),
+        T.StructField("observations", T.ArrayType(T.StringType())),
+    ]
+)
+
+
+def fact_count(facts: Column) -> Column:
+    """Elements in all arrays `facts[taxonomy][concept].units[unit]`."""
+    def values(maps: Column) -> Column:
+        return F.flatten(F.transform(F.array_compact(maps), lambda m: F.map_values(m)))
+
+    concepts = values(F.map_values(facts))
+    arrays = values(F.transform(concepts, lambda concept: concept["units"]))
+    return F.aggregate(F.array_compact(arrays), F.lit(0).cast("bigint"), lambda total, a: total + F.size(a))
+
+
+def landed_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """What a folder of downloads holds, one row per company-facts or series file.
+
+    `readable` is false for a truncated file and for anything but one JSON
+    object with white space around it; `observations` counts what a readable
+    file lists, repeats included.  Files without content, which a scan skips,
+    are taken from the listing of the folder."""
+    files = scan_landed_folder(spark, folder)
+    listed = spark.createDataFrame([(uri,) for uri in files.inputFiles()], "uri string")
+    paths = listed.select(relative_path(F.col("uri")).alias("path"))
+    named = files.select("path", "body").unionByName(
+        paths.join(files.select("path"), "path", "left_anti").select("path", F.lit("").alias("body"))
+    )
+    source = F.regexp_extract("path", r"^(companyfacts(?=/CIK\d{10}\.json$)|series(?=/))", 1)
+    # The parsed document is a generated row, so that it is computed once.
+    parsed = named.select("path", source.alias("source"), F.explode(F.array(parse_json(F.col("body"), COUNTED_SCHEMA))).alias("doc"))
+    is_series = F.col("source") == F.lit("series")
+    return parsed.where(F.col("source") != F.lit("")).select(
+        "path",
+        "source",
+        F.when(is_series, series_id_from_path()).otherwise(cik_from_path()).alias("source_id"),
+        F.col("doc").isNotNull().alias("readable"),
+        F.coalesce(
+            F.when(is_series, F.array_size("doc.observations")).otherwise(fact_count(F.col("doc.facts"))), F.lit(0)
+        ).cast("bigint").alias("observations"),
+    )

@@ -10,15 +10,20 @@ import pytest
 
 from finpanel import jobs
 from finpanel.operators import (
+    companies_sql,
+    durability_sql,
+    history_sql,
     ingest_sql,
     panel_sql,
     quality_sql,
     quarantine_sql,
     reports_sql,
     resolve_sql,
+    revisions_sql,
     screening_sql,
     staging_sql,
     tagging_sql,
+    trailing_sql,
 )
 from oracle import compare, duckdb_connection
 
@@ -95,6 +100,13 @@ CASES = {
     "full_refresh": ingest_sql.FULL_REFRESH_SQL,
     "scan_raw_parquet": "SELECT * FROM reported_facts",
     "sink_raw_facts": tagging_sql.TAG_COMPANIES_SQL,
+    "figure_history": history_sql.FIGURE_HISTORY_SQL,
+    "macro_revisions": revisions_sql.MACRO_REVISIONS_SQL,
+    "strategy_durability": durability_sql.STRATEGY_DURABILITY_SQL,
+    "trailing_year_profitability": trailing_sql.TRAILING_YEAR_PROFITABILITY_SQL,
+    "publish_reports": reports_sql.PUBLISH_REPORTS_SQL,
+    "unmatched_filers": companies_sql.UNMATCHED_FILERS_SQL,
+    "conform_companies": companies_sql.CONFORM_COMPANIES_SQL,
 }
 
 ORDERED = {"ordered_fact": reports_sql.ORDERED_FACT_SQL, "distinct_years": reports_sql.DISTINCT_YEARS_SQL}

@@ -117,7 +117,8 @@ def test_number_text_is_kept_and_only_whole_documents_count(spark):
     """Made-up documents: any number keeps its text, text fields in place of
     numbers do no harm, and a body that is not one document is set aside."""
     bodies = [fact_document(v, '"cik": "0000000001", ') for v in ("1.50", "12345678.25", "-1.5e3", "7")]
-    broken = [fact_document("1", end=e) for e in (" more", "}", fact_document("2"), ", " + fact_document("3"))] + ["", "{"]
+    broken = [fact_document("1", end=e) for e in (" more", "}", "]", "}]", fact_document("2"), ", " + fact_document("3"))]
+    broken += [fact_document(v) for v in ("1.2.3", "12e", "007", "1.", "NaN", "- 1")] + ["", "{"]
     rows = [(f"companyfacts/CIK{i:010d}.json", b, dt.datetime(2024, 1, 1)) for i, b in enumerate(bodies + broken)]
     parsed = documents.parsed_company_facts(spark.createDataFrame(rows, "path string, body string, landed_at timestamp"))
     found = documents.company_fact_rows(parsed).orderBy("cik").collect()
