@@ -17,44 +17,55 @@ HEADER = struct.Struct("<4sIIQQBI")
 SLOT_BITS = 21
 
 
-def _apart(chosen: np.ndarray) -> np.ndarray:
-    """Of pairs that overlap in a run, every other one from the run's start on."""
-    at = np.arange(len(chosen))
-    start = np.maximum.accumulate(np.where(chosen & ~np.concatenate([[False], chosen[:-1]]), at, 0))
-    return chosen & ((at - start) % 2 == 0)
+def _apart(places: np.ndarray) -> np.ndarray:
+    """Of places that follow each other, every other one from the run's start on."""
+    starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
+    return places[(places - starts) % 2 == 0]
 
 
-def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int, separator: int, rounds: int = 8, least: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compress(ids: np.ndarray, ends: np.ndarray, vocabulary: int, separator: int, least: int = 6) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(symbols, rules, ends): the shorter sequence, pairs that symbols from `vocabulary` on stand for, documents' ends.
 
-    Each round replaces all pairs found at least `least` times. The separator, which ends
-    a document, enters no rule, so no symbol spans two documents.
+    Each round replaces all pairs found at least `least` times, until there are none: a
+    rule for fewer takes more bytes than it saves. The separator, which ends a document,
+    enters no rule, so no symbol spans two documents.
     """
     symbols, rules, ends = ids.astype(np.uint64), [np.empty((0, 2), np.uint32)], ends.copy()
-    next_symbol, table = vocabulary, np.zeros(1 << SLOT_BITS, np.uint64)
-    factors = np.random.default_rng(1).integers(1 << 62, 1 << 63, rounds, dtype=np.uint64) | np.uint64(1)
-    for factor in factors:
-        pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
+    next_symbol, table, draw = vocabulary, np.zeros(1 << SLOT_BITS, np.uint64), np.random.default_rng(1)
+    # Where a pair begins that may yet be frequent: others were counted, and only new symbols make new pairs.
+    open_ = np.ones(len(symbols), bool)
+    while True:
+        open_[-1:] = False
+        open_ &= symbols != separator
+        open_[:-1] &= symbols[1:] != separator
+        places = np.flatnonzero(open_)
+        if len(places) < least:
+            return symbols.astype(np.uint32), np.concatenate(rules), ends
+        pairs = symbols[places] << np.uint64(32) | symbols[places + 1]
+        factor = draw.integers(1 << 62, 1 << 63, dtype=np.uint64) | np.uint64(1)
         slots = ((pairs * factor) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-        inner = symbols != separator
         table[slots] = pairs
-        own = (table[slots] == pairs) & inner[:-1] & inner[1:]
+        own = table[slots] == pairs
         counts = np.bincount(slots[own], minlength=len(table))
-        chosen = _apart(own & (counts[slots] >= least))
-        used = np.unique(slots[chosen])
-        if not len(used):
-            break
+        frequent = own & (counts[slots] >= least)
+        open_[places[own & ~frequent]] = False
+        slot_of = np.zeros(len(symbols), np.int32)
+        slot_of[places[frequent]] = slots[frequent]
+        chosen = _apart(places[frequent])
+
+        used = np.flatnonzero(np.bincount(slot_of[chosen], minlength=len(table)))
         number = np.zeros(len(table), np.uint64)
         number[used] = np.arange(next_symbol, next_symbol + len(used), dtype=np.uint64)
         rules.append(np.stack([table[used] >> np.uint64(32), table[used] & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
         next_symbol += len(used)
-        places = np.flatnonzero(chosen)
-        symbols[places] = number[slots[places]]
+        symbols[chosen] = number[slot_of[chosen]]
+        open_[chosen] = True
+        open_[np.maximum(chosen - 1, 0)] = True
         kept = np.ones(len(symbols), bool)
-        kept[places + 1] = False
+        kept[chosen + 1] = False
+        # The pair before a removed symbol begins with its new one, so it is open already.
         ends = np.concatenate([[0], np.cumsum(kept)])[ends]
-        symbols = symbols[kept]
-    return symbols.astype(np.uint32), np.concatenate(rules), ends
+        symbols, open_ = symbols[kept], open_[kept]
 
 
 def expanded_lengths(rules: np.ndarray, vocabulary: int) -> np.ndarray:
@@ -121,3 +132,13 @@ class Segment:
 
     def document(self, number: int) -> np.ndarray:
         return expand(self.symbols(number), self.rules, self.vocabulary)
+
+    def documents(self) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all documents in a row, and each document's length."""
+        wide = np.zeros((len(self.packed), 4), np.uint8)
+        wide[:, : self.width] = self.packed
+        symbols = wide.view("<u4")[:, 0]
+        plain = symbols < self.vocabulary
+        lengths = np.where(plain, 1, np.append(self.lengths, 1)[np.where(plain, -1, symbols.astype(np.int64) - self.vocabulary)])
+        ends = np.append(0, np.cumsum(lengths))[self.ends]
+        return expand(symbols, self.rules, self.vocabulary), np.diff(ends, prepend=0)

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import cache
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from finpanel.llm.pair_grammar import Segment, pack
 from finpanel.llm.storage import file_system, new_folder, spread, stored
@@ -21,45 +25,88 @@ from finpanel.llm.storage import file_system, new_folder, spread, stored
 NO_ID = -(2**63)
 
 
+#: The pieces that the tokenizer cuts lower-case text into, for the characters below; and line feeds.
+PIECE = re.compile(r"\n|'(?:s|t|re|ve|m|ll|d)|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w\s]|_)+")
+#: Words with other characters than Latin, Greek and Cyrillic ones are left to the tokenizer whole.
+UNUSUAL = re.compile("[^\n -~\xa0-\u052f\u2010-\u2027\u20ac]|<\\|")
+
+
+class Sequences:
+    """Many short sequences of numbers, found again by their place."""
+
+    def __init__(self) -> None:
+        self.pool, self.ends = array("q"), array("q", [0])
+
+    def add(self, numbers: Iterable[int]) -> int:
+        self.pool.extend(numbers)
+        self.ends.append(len(self.pool))
+        return len(self.ends) - 2
+
+    def joined(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The sequences at these places in a row, and where each of them ends."""
+        ends = np.array(self.ends)
+        starts, lengths = ends[places], ends[places + 1] - ends[places]
+        own = np.cumsum(lengths)
+        return np.array(self.pool)[np.repeat(starts - own + lengths, lengths) + np.arange(lengths.sum())], own
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer for which white space only separates words.
+    """Encodes texts with a tokenizer that cuts lower-case words into pieces as `PIECE` does.
 
-    Every distinct word is encoded once and its ids are remembered, up to `most` words.
+    Every distinct piece is encoded once, and every distinct word cut once. Both are
+    remembered until there are `most` words.
     """
 
     def __init__(self, tokenizer_file: str, most: int = 1_000_000) -> None:
         self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
+        self.model, self.bytes = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
         self.vocabulary = self.tokenizer.get_vocab_size()
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.pool, self.starts, self.lengths = (np.empty(0, np.int64) for _ in range(3))
+        self.words: dict[bytes, int] = {}
+        self.pieces: dict[str, int] = {}
+        self.pieces_of_words, self.ids_of_pieces = Sequences(), Sequences()
 
     def learn(self, words: list[bytes]) -> None:
-        found = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
-        lengths = np.array([len(x) for x in found], np.int64)
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.pool = np.concatenate([self.pool, np.array([i for x in found for i in x], np.int64)])
+        """Remember the pieces of new words."""
+        text = b"\n".join(words).decode("utf-8", "replace")
+        if UNUSUAL.search(text):
+            usual = []
+            for word in words:
+                if UNUSUAL.search(decoded := word.decode("utf-8", "replace")):
+                    piece = self.ids_of_pieces.add(self.tokenizer.encode(decoded, add_special_tokens=False).ids)
+                    self.words[word] = self.pieces_of_words.add([piece])
+                else:
+                    usual.append(word)
+            words, text = usual, b"\n".join(usual).decode("utf-8", "replace")
+        # Capital sigma is lowered without regard to its place in the word.
+        pieces = PIECE.findall(normalize("NFC", text).replace("Σ", "σ").lower())
+        for piece in set(pieces).difference(self.pieces):
+            plain = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
+            self.pieces[piece] = self.ids_of_pieces.add([] if piece == "\n" else [t.id for t in self.model.tokenize(plain)])
+        # The line feed behind a word stays with it, as a piece without ids.
+        found = np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces))
+        if words:
+            ends = np.append(np.flatnonzero(found == self.pieces.get("\n", -1)) + 1, len(found)) + len(self.pieces_of_words.pool)
+            first = len(self.pieces_of_words.ends) - 1
+            self.pieces_of_words.pool.frombytes(found.tobytes())
+            self.pieces_of_words.ends.frombytes(ends.astype(np.int64).tobytes())
+            self.words.update(zip(words, range(first, first + len(words)), strict=True))
 
     def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, `end_id` after each text, and where each text ends."""
-        if len(self.known) > self.most:
+        if len(self.words) > self.most:
             self.forget()
         words, counts = [], []
         for text in texts:
-            own = text.split()
-            words += own
-            counts.append(len(own))
-        if new := list(set(words).difference(self.known)):
+            words += text.split()
+            counts.append(len(words))
+        if new := list(set(words).difference(self.words)):
             self.learn(new)
-        numbers = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-        lengths = self.lengths[numbers]
-        word_ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self.pool[np.repeat(self.starts[numbers] - word_ends[:-1], lengths) + np.arange(word_ends[-1])]
-        text_ends = word_ends[np.cumsum(counts, dtype=np.int64)]
+        pieces, piece_ends = self.pieces_of_words.joined(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
+        ids, id_ends = self.ids_of_pieces.joined(pieces)
+        text_ends = np.append(0, id_ends)[np.append(0, piece_ends)[np.array(counts, np.int64)]]
         return np.insert(ids, text_ends, end_id), text_ends + np.arange(1, len(texts) + 1)
 
 
@@ -132,14 +179,14 @@ def read_token_files(segments: DataFrame) -> DataFrame:
                 system, path = file_system(row["path"])
                 with system.open_input_file(path) as file:
                     segment = Segment(file.read_at(row["bytes"], row["at"]))
-                found = [segment.document(i) for i in range(row["n_docs"])]
-                lengths = np.array([len(x) for x in found], np.int64)
+                ids, lengths = segment.documents()
+                data, ends = memoryview(ids.astype("<u4").tobytes()), 4 * np.cumsum(lengths)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(segment.doc_ids, mask=segment.doc_ids == NO_ID),
                         pa.array(row["start"] + np.cumsum(lengths) - lengths),
                         pa.array(lengths),
-                        pa.array([zlib.crc32(x.astype("<u4").tobytes()) for x in found], pa.int64()),
+                        pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends - 4 * lengths, ends, strict=True)], pa.int64()),
                     ],
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
