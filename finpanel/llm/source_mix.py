@@ -86,8 +86,8 @@ def mix(
     The driver gets one row for each source.
     """
     spark = docs.sparkSession
-    rows = docs.withColumn("_size", word_count(docs[text_col])).withColumn("_source", F.concat(F.lit("="), docs[source_col]))
-    sizes = sorted((r for r in rows.groupBy("_source").agg(F.sum("_size").alias("size")).collect()), key=lambda r: (r["_source"] is None, r["_source"] or ""))
+    rows = docs.withColumn("_size", word_count(docs[text_col])).withColumn("_source", F.coalesce(F.concat(F.lit("="), docs[source_col]), F.lit("")))
+    sizes = sorted((r for r in rows.groupBy("_source").agg(F.sum("_size").alias("size")).collect()), key=lambda r: (not r["_source"], r["_source"]))
     weights = [cycle[i % len(cycle)] for i in range(len(sizes))]
     targets = capped_targets([r["size"] for r in sizes], weights, most)
     blocks = apportion(targets, round(sum(r["size"] for r in sizes) / block_words))
@@ -97,14 +97,15 @@ def mix(
     )
 
     order = F.xxhash64(F.lit(seed), id_col, text_col)
-    dealt = rows.join(plan, rows["_source"].eqNullSafe(plan["_source"])).drop(plan["_source"]).withColumn("_order", order).withColumn("_shard", F.pmod("_order", "shards"))
+    # The plan has a row for each source, which the driver made; so no text moves for it.
+    dealt = rows.join(F.broadcast(plan), "_source").withColumn("_order", order).withColumn("_shard", F.pmod("_order", "shards"))
 
     def deal_blocks(shards: pd.DataFrame) -> pd.DataFrame:
         shards = shards.sort_values("_shard")
         return shards.assign(quota=apportion(shards["size"].tolist(), int(shards["blocks"].iloc[0])))[["_source", "_shard", "quota"]]
 
     quotas = dealt.groupBy("_source", "_shard", "blocks").agg(F.sum("_size").alias("size")).groupBy("_source").applyInPandas(deal_blocks, "_source string, _shard long, quota long")
-    both = dealt.join(quotas.toDF("_quota_source", "_quota_shard", "quota"), F.col("_source").eqNullSafe(F.col("_quota_source")) & (F.col("_shard") == F.col("_quota_shard")))
+    both = dealt.join(quotas, ["_source", "_shard"])
 
     shard = Window.partitionBy("_source", "_shard")
     ends = F.sum("_size").over(shard.orderBy("_order", id_col).rowsBetween(Window.unboundedPreceding, 0))
