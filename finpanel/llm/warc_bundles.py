@@ -89,6 +89,8 @@ def write_bundles(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     html = F.coalesce(F.col(html_col).cast("binary"), F.lit(b""))
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"), html.alias("html")).withColumn("digest", F.sha1("html"))
     shared = rows.where(F.octet_length("html") >= revisit_bytes).groupBy("digest").agg(F.max("id").alias("response"), F.count("*").alias("n")).where("n > 1").drop("n")
+    # Read from a table, the join's two sides are plain exchanges: Spark can then split the pages of a frequent payload.
+    shared = stored(shared, "shared-payloads")
     refers_to = F.when(~F.col("id").eqNullSafe(F.col("response")), F.col("response"))
     return stored(rows.join(shared, "digest", "left").select("id", "url", "html", refers_to.alias("refers_to")).mapInArrow(write, INDEX), "warc-index")
 
