@@ -45,10 +45,12 @@ def documents_without_personal_data(spark: SparkSession, data_dir: str) -> DataF
     """All documents, personal data in them replaced by surrogates.
 
     The key comes from the environment variable SURROGATE_KEY: who has it can tell which
-    entity a surrogate stands for.
+    entity a surrogate stands for, so there is no default.
     """
+    if not os.environ.get("SURROGATE_KEY"):
+        raise RuntimeError("set SURROGATE_KEY to a secret key before replacing personal data")
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    return replace_personal_data(docs, os.environ.get("SURROGATE_KEY", "surrogates"))
+    return replace_personal_data(docs, os.environ["SURROGATE_KEY"])
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

@@ -118,8 +118,8 @@ def test_surrogates_keep_type_and_coreference(spark):
 
 def test_phone_numbers_of_all_formats_are_replaced(spark):
     """Made-up phone numbers, and numbers that are none."""
-    phones = ["+14155552671", "+49 30 12345678", "030 1234567", "+33 6 12 34 56 78", "+1 (017) 555-7713", "030/1234567", "+49 (0)30 1234567", "(030) 123 45 67", "0301234567", "415-555-2671"]
-    others = ["0.123456789", "01/02/2024 10:30", "1234567", "12 34 56", "2024-01-15", "1.234.567"]
+    phones = ["+14155552671", "+49 30 12345678", "030 1234567", "+33 6 12 34 56 78", "+1 (017) 555-7713", "030/1234567", "+49 (0)30 1234567", "(030) 123 45 67", "0301234567", "415-555-2671", "555-1234"]
+    others = ["100 200 300 400", "4000 1234 5678 9011", "0.123456789", "01/02/2024 10:30", "1234567", "12 34 56", "2024-01-15", "1.234.567"]
     docs = spark.createDataFrame(list(enumerate(f"Call {x}, now" for x in phones + others)), "doc_id long, text string")
     found = [r for r in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
     assert [r["n_replaced"] for r in found] == [1] * len(phones) + [0] * len(others)
@@ -129,6 +129,27 @@ def test_phone_numbers_of_all_formats_are_replaced(spark):
     assert found[0]["text"].startswith("Call +1") and found[1]["text"].startswith("Call +49 ") and found[2]["text"].startswith("Call 0")
 
 
+def test_card_numbers_keep_their_check_sum(spark):
+    """Made-up card numbers; only those with a right check sum are taken for such."""
+    docs = spark.createDataFrame([(1, "Paid by 4539 1488 0343 6467.", 5), (2, "Paid by 4539148803436467.", 5), (3, "Order 4539 1488 0343 6468.", 5)], "doc_id long, text string, n_replaced int")
+    found = replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    assert [r["n_replaced"] for r in found] == [1, 1, 0] and found[0].asDict().keys() == {"doc_id", "text", "n_replaced"}
+    for r in found[:2]:
+        digits = [int(c) for c in r["text"] if c.isdigit()][::-1]
+        assert len(digits) == 16 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+        assert not r["text"].endswith("6467.") or "4539" not in r["text"]
+
+
+def test_people_without_a_title_are_found_by_their_given_names(spark):
+    """Made-up sentences about people with and without common given names."""
+    given = "Anna Maria John Peter Jürgen Laura Thomas Elena Pierre Carlos Иван Ольга Susan Kevin Nancy Zyra Oberon".split()
+    texts = [f"Yesterday {g} {'Ветров' if g[0] > 'z' else 'Holloway'} lived at the corner." for g in given] + ["Mr. Smith met Anna Smith", "Then Paris Hotels opened. Will Power helps."]
+    found = [r["text"] for r in replace_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").orderBy("doc_id").collect()]
+    missed = [g for g, old, new in zip(given, texts, found) if old == new]
+    assert missed == ["Zyra", "Oberon"]
+    assert not re.search("Smith|Anna", found[-2]) and found[-1] == texts[-1]
+
+
 def test_people_keep_their_surrogates_wherever_a_text_names_them(spark):
     """Made-up persons."""
     texts = ["Mr. John Smith called. Smith said that John Smith's car, not Smithson's, is Smith's.", "Dr. Ada Quill and Prof. Brandt met. Quill left.", "See you.\nBest regards,\nJane Doerr", "Frau Dr. Eva Lindt. Lindt!"]
