@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finpanel.functions.dates import parse_iso_date
 from finpanel.functions.finance import decimal_number
+from finpanel.session import shared_work_dir
 
 
 def dated_values(observations: DataFrame, side: str) -> DataFrame:
@@ -25,23 +26,21 @@ def macro_revisions(stored: DataFrame, landed: DataFrame) -> DataFrame:
     greatest stands.  Only series with a usable landed observation are
     compared, so an empty or broken download removes nothing.
 
-    Both sides are stacked and aggregated by series and date, which needs no
-    outer join.  After that a series has one row per date, so finding out
-    whether it was landed at all takes a window over few rows."""
-    both = dated_values(stored, "stored_value").unionByName(
-        dated_values(landed, "landed_value"), allowMissingColumns=True
-    )
-    by_date = both.groupBy("series_id", "obs_date").agg(
+    The usable landed values are stored once: the documents are parsed a
+    single time, and the few series they name pick the stored side's rows.
+    Both sides are then stacked and aggregated by series and date, which needs
+    no outer join and spreads a long series over many tasks."""
+    shared_work_dir(landed.sparkSession)
+    new = dated_values(landed, "landed_value").checkpoint()
+    old = dated_values(stored, "stored_value").join(new.select("series_id").distinct(), "series_id", "left_semi")
+    by_date = old.unionByName(new, allowMissingColumns=True).groupBy("series_id", "obs_date").agg(
         F.max("stored_value").alias("stored_value"), F.max("landed_value").alias("landed_value")
     )
-    is_landed = F.count("landed_value").over(Window.partitionBy("series_id")) > 0
     change = (
         F.when(F.col("stored_value").isNull(), F.lit("added"))
         .when(F.col("landed_value").isNull(), F.lit("removed"))
         .otherwise(F.lit("revised"))
     )
-    return (
-        by_date.withColumn("_is_landed", is_landed)
-        .where(F.col("_is_landed") & ~F.col("stored_value").eqNullSafe(F.col("landed_value")))
-        .select("series_id", "obs_date", "stored_value", "landed_value", change.alias("change"))
+    return by_date.where(~F.col("stored_value").eqNullSafe(F.col("landed_value"))).select(
+        "series_id", "obs_date", "stored_value", "landed_value", change.alias("change")
     )
