@@ -213,3 +213,15 @@ def test_scores_match_counting_all_other_documents(spark, no_docs):
                 score += math.log(max(ones[(w,)] - own1[(w,)], 1) / total) + (math.log(0.4) if i else 0)
         assert r["n_words"] == len(words) and math.isclose(r["log_score"], score, abs_tol=1e-6), (r, score)
     assert backoff_scores(no_docs).count() == 0
+
+
+def test_measuring_the_mix_moves_no_text(spark):
+    """What the shuffles carry when only the mix is asked for."""
+    docs = spark.createDataFrame(made_rows(), SCHEMA)
+    carried, todo = [], [mix(docs).select("doc_id", "_mix.taken")._jdf.queryExecution().executedPlan().initialPlan()]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "Exchange":
+            carried.append(node.output().mkString(" "))
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    assert len(carried) >= 3 and not any("text#" in x for x in carried)
