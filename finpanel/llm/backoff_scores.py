@@ -1,9 +1,14 @@
 """Stupid-backoff language-model scores of documents against the whole corpus.
 
-Documents are dealt out to blocks and n-grams, by their hash, to buckets. A block sends
-each bucket the distinct n-grams it has, with their counts; the bucket adds up the counts
-of all blocks and answers with the totals; the block then scores its documents. An n-gram
-that half of the corpus repeats thus reaches its bucket once a block, not once a place.
+N-gram counts lie in a table partitioned by the n-grams' hashes. Documents are dealt out to
+blocks. A block sends each partition of the table the distinct n-grams it has, with their
+counts; these are added up over all blocks, joined back to the block's n-grams, and summed
+for each document.
+
+The n-grams that a block sends to one partition travel as one packed row, a third as large
+as a row for each. Blocks send no empty rows, so there are never more rows than n-grams,
+however many blocks there are. An n-gram that half of the corpus repeats reaches its
+partition once a block, not once a place.
 """
 
 from __future__ import annotations
@@ -12,20 +17,49 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
+# With 56 bits, one n-gram in 7,000 shares its hash with another once there are 10^13 of them.
+HASH_BITS = 56
 
-def planes(numbers: np.ndarray) -> bytes:
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Numbers whose bits all depend on all bits of `x` (the last step of SplitMix64)."""
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+# A number for each byte; white space counts as nothing.
+BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * FACTOR)
+BYTES[[*b" \t\n\v\f\r"]] = 0
+
+
+def packed(numbers: np.ndarray) -> bytes:
     """The numbers' first bytes, then their second ones and so on, so that leading zeros lie together and compress."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
+
 
+def unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(np.uint64)[:, 0]
 
-def numbers(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind)[:, 0]
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of each word, A-Z in lower case."""
+    values = BYTES[np.frombuffer(text.lower(), np.uint8)]
+    inside = values != 0
+    starts = np.flatnonzero(inside & ~np.concatenate([[False], inside[:-1]]))
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    values = values[starts[0] :]
+    lengths = np.diff(starts, append=starts[0] + len(values))
+    place = np.arange(len(values)) - np.repeat(starts - starts[0], lengths)
+    powers = np.cumprod(np.full(lengths.max(), FACTOR))
+    return mixed(np.add.reduceat(values * powers[place], starts - starts[0]))
 
 
 class Grams:
@@ -36,31 +70,42 @@ class Grams:
     """
 
     def __init__(self, texts: list[bytes | None], order: int) -> None:
-        words, lengths = [], []
-        for text in texts:
-            own = (text or b"").lower().split()
-            words += own
-            lengths.append(len(own))
-        self.lengths = np.array(lengths, np.int64)
-        self.text = np.repeat(np.arange(len(texts)), self.lengths)
-        at = np.arange(len(words)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
-        known = {w: xxhash.xxh64_intdigest(w) for w in set(words)}
-        first = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-        self.hashes, self.whole = [first], [at >= 0]
-        for n in range(1, order):
-            mixed = np.roll(self.hashes[-1], 1) * FACTOR
-            mixed = (mixed ^ (mixed >> np.uint64(29))) + first * np.uint64(2 * n + 1)
-            self.hashes.append(mixed * FACTOR)
-            self.whole.append(at >= n)
+        words = [word_hashes(text or b"") for text in texts]
+        self.lengths = np.array([len(w) for w in words], np.int64)
+        self.text = np.repeat(np.arange(len(texts), dtype=np.uint64), self.lengths)
+        at = np.arange(len(self.text)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        first = np.concatenate([np.empty(0, np.uint64), *words])
+        full = [first]
+        for _ in range(1, order):
+            full.append(mixed(np.roll(full[-1], 1) * FACTOR + first))
+        self.hashes = [h >> np.uint64(64 - HASH_BITS) for h in full]
+        self.whole = [at >= n for n in range(order)]
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """All n-grams' hashes in ascending order, and their counts."""
         return np.unique(np.concatenate([h[w] for h, w in zip(self.hashes, self.whole, strict=True)]), return_counts=True)
 
 
+def places_of(wanted: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where each wanted hash stands among distinct ascending ones, which must contain it.
+
+    Hashes are spread evenly, so their leading bits tell the place but for a few steps. That
+    takes a tenth of a binary search's time.
+    """
+    bits = len(hashes).bit_length()
+    shift = np.uint64(HASH_BITS - bits)
+    before = np.concatenate([[0], np.cumsum(np.bincount((hashes >> shift).astype(np.int64), minlength=1 << bits))])
+    places = before[(wanted >> shift).astype(np.int64)]
+    early = np.flatnonzero(hashes[places] < wanted)
+    while len(early):
+        places[early] += 1
+        early = early[hashes[places[early]] < wanted[early]]
+    return places
+
+
 def bucket_edges(hashes: np.ndarray, buckets: int) -> np.ndarray:
     """Where each of so many equal ranges of hashes begins in a sorted array, and its end."""
-    starts = np.array([(i << 64) // buckets for i in range(buckets)], np.uint64)
+    starts = np.array([(i << HASH_BITS) // buckets for i in range(buckets)], np.uint64)
     return np.append(np.searchsorted(hashes, starts), len(hashes))
 
 
@@ -72,21 +117,25 @@ def text_scores(grams: Grams, hashes: np.ndarray, totals: np.ndarray, corpus_wor
     """
     counts = []
     for h, whole in zip(grams.hashes, grams.whole, strict=True):
+        found = totals[places_of(h[whole], hashes)]
+        shared = found > 1
+        own = mixed(h[whole][shared] + grams.text[whole][shared] * FACTOR) >> np.uint64(64 - HASH_BITS)
+        distinct, number = np.unique(own, return_counts=True)
+        found[shared] -= number[places_of(own, distinct)]
+        found[~shared] = 0
         total = np.zeros(len(h), np.int64)
-        places = np.searchsorted(hashes, h[whole])
-        own, number = np.unique(grams.text[whole] * np.int64(len(hashes)) + places, return_inverse=True, return_counts=True)[1:]
-        total[whole] = totals[places] - number[own]
+        total[whole] = found
         counts.append(total)
     score = np.log(np.maximum(counts[0], 1) / corpus_words)
     for n in range(1, len(counts)):
         context = np.roll(counts[n - 1], 1)
         seen = grams.whole[n] & (counts[n] > 0)
-        longer = np.log(np.where(seen, counts[n], 1)) - np.log(np.where(seen, context, 1))
+        longer = np.log(np.where(seen, counts[n], 1)) - np.log(np.where(seen, np.maximum(context, 1), 1))
         score = np.where(seen, longer, score + np.where(grams.whole[n], math.log(backoff), 0.0))
-    return np.bincount(grams.text, score, len(grams.lengths))
+    return np.bincount(grams.text.astype(np.int64), score, len(grams.lengths))
 
 
-def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 2, backoff: float = 0.4, block_bytes: int = 12_000_000) -> DataFrame:
+def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", order: int = 3, backoff: float = 0.4, block_bytes: int = 12_000_000) -> DataFrame:
     """(id, n_words, log_score, mean_log_score) of every row of `docs`.
 
     The n-gram counts, up to `order` words, are those of all other rows. Words are runs
@@ -104,24 +153,24 @@ def backoff_scores(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         hashes, counts = Grams(block["text"].to_pylist(), order).distinct()
         edges = bucket_edges(hashes, parts)
         rows = [
-            {"block": block["block"][0].as_py(), "bucket": i, "hashes": planes(np.diff(hashes[a:b], prepend=np.uint64(0))), "counts": planes(counts[a:b].astype(np.uint64))}
+            {"block": block["block"][0].as_py(), "bucket": i, "hashes": packed(np.diff(hashes[a:b], prepend=np.uint64(0))), "counts": packed(counts[a:b].astype(np.uint64))}
             for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False))
             if b > a
         ]
         return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("bucket", pa.int64()), ("hashes", pa.binary()), ("counts", pa.binary())]))
 
     def answer(bucket: pa.Table) -> pa.Table:
-        hashes = [np.cumsum(numbers(x.as_py(), np.uint64), dtype=np.uint64) for x in bucket["hashes"]]
-        counts = np.concatenate([numbers(x.as_py(), np.uint64) for x in bucket["counts"]])
+        hashes = [np.cumsum(unpacked(x.as_py()), dtype=np.uint64) for x in bucket["hashes"]]
+        counts = np.concatenate([unpacked(x.as_py()) for x in bucket["counts"]])
         places = np.unique(np.concatenate(hashes), return_inverse=True)[1]
         totals = np.bincount(places, counts).astype(np.uint64)[places]
         ends = np.cumsum([len(h) for h in hashes])
-        return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "totals": pa.array([planes(t) for t in np.split(totals, ends[:-1])], pa.binary())})
+        return pa.table({"block": bucket["block"], "bucket": bucket["bucket"], "totals": pa.array([packed(t) for t in np.split(totals, ends[:-1])], pa.binary())})
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(block["text"].to_pylist(), order)
         in_order = answers.sort_by("bucket")["totals"].to_pylist()
-        totals = np.concatenate([np.empty(0, np.uint64), *(numbers(x, np.uint64) for x in in_order)]).astype(np.int64)
+        totals = np.concatenate([np.empty(0, np.uint64), *(unpacked(x) for x in in_order)]).astype(np.int64)
         found = text_scores(grams, grams.distinct()[0], totals, corpus_words, backoff)
         return pa.table({"id": block["id"], "n_words": grams.lengths, "log_score": found})
 

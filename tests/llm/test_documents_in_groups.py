@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -195,24 +196,36 @@ def test_rows_without_an_id_go_by_their_own_text(spark):
     assert {tuple(r) for r in kept.collect()} == {(None, "other words"), (None, None), (2, "stays")}
 
 
-def test_scores_match_counting_all_other_documents(spark, no_docs):
-    texts = ["a b a c", "A b d", "b a b a b", "zz", None, " ", "a b a c"]
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    bags = [(t or "").lower().split() for t in texts]
-    ones, twos = (sum((Counter(zip(*(b[i:] for i in range(n)))) for b in bags), Counter()) for n in (1, 2))
-    total = sum(map(len, bags))
-    for r in backoff_scores(rows, block_bytes=10).collect():
-        words = bags[r["id"]]
-        own1, own2 = Counter(zip(words)), Counter(zip(words, words[1:]))
-        score = 0.0
-        for i, w in enumerate(words):
-            pair = (words[i - 1], w) if i else None
-            if pair and (n := twos[pair] - own2[pair]):
-                score += math.log(n / (ones[pair[:1]] - own1[pair[:1]]))
+def counted_score(bags: list[list[str]], own: int, order: int) -> float:
+    """The score of one text, by counting the n-grams of all others."""
+    others = Counter(tuple(b[i : i + n]) for j, b in enumerate(bags) if j != own for n in range(1, order + 1) for i in range(len(b) - n + 1))
+    words, score = bags[own], 0.0
+    for end in range(1, len(words) + 1):
+        for n in range(min(order, end), 0, -1):
+            gram = tuple(words[end - n : end])
+            if n == 1:
+                score += math.log(max(others[gram], 1) / sum(map(len, bags)))
+            elif others[gram]:
+                score += math.log(others[gram] / others[gram[:-1]])
+                break
             else:
-                score += math.log(max(ones[(w,)] - own1[(w,)], 1) / total) + (math.log(0.4) if i else 0)
-        assert r["n_words"] == len(words) and math.isclose(r["log_score"], score, abs_tol=1e-6), (r, score)
-    assert backoff_scores(no_docs).count() == 0
+                score += math.log(0.4)
+    return score
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_match_counting_all_other_documents(spark, no_docs, order):
+    rng = random.Random(order)
+    texts = ["a b a c", "A b d", "b a b a b", "zz", None, "", " \t\n", "a b a c", "\x0b a\x0cb  ", "\u00e9 \u00c9 a", "x" * 100_000]
+    texts += [" ".join(rng.choices("abcdefgh", k=rng.choice([1, 2, 9, 60]))) for _ in range(40)] + [" ".join(rng.choices("abcdefgh", k=3000))]
+    bags = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) for t in texts]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["id"]: r for r in backoff_scores(rows, order=order, block_bytes=20_000).collect()}
+    assert len(found) == len(texts)
+    for i, words in enumerate(bags):
+        assert found[i]["n_words"] == len(words)
+        assert found[i]["log_score"] == pytest.approx(counted_score(bags, i, order), abs=1e-6), texts[i]
+    assert backoff_scores(no_docs, order=order).count() == 0
 
 
 def test_measuring_the_mix_moves_no_text(spark):
