@@ -19,8 +19,8 @@ from finpanel.functions.finance import surrogate_key as row_key
 from finpanel.functions.periods import classify_period as period_type
 from finpanel.operators import companies as company_rows
 from finpanel.operators import (
-    durability, history, ingest, panel, quality, quarantine, reports, resolve, revisions, screening, staging, tagging,
-    trailing,
+    candidates, durability, figures, history, ingest, panel, quality, quarantine, reports, resolve, revisions,
+    screening, staging, tagging, trailing,
 )
 from finpanel.plans import publishing
 from finpanel.plans import warehouse as wh
@@ -213,6 +213,17 @@ def figure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.figure_history(models(spark, data_dir).stg_sec_financials)
 
 
+def reconcile_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Half-year, nine-month and annual figures that don't equal the sum of their quarters."""
+    return figures.reconcile_periods(models(spark, data_dir).stg_sec_financials)
+
+
+def find_tag_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unmapped concepts that carry a metric's figures, and how many missing ones each could fill."""
+    m = models(spark, data_dir)
+    return candidates.find_tag_candidates(m.reported_facts, m.concept_tags)
+
+
 # ---- panel steps -------------------------------------------------------------
 
 
@@ -414,6 +425,16 @@ def trailing_year_profitability(spark: SparkSession, data_dir: str) -> DataFrame
     return trailing.trailing_year_profitability(models(spark, data_dir).stg_sec_financials)
 
 
+def _conformed_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The company dimension without contradicting ids, computed but not published."""
+    return company_rows.conform_companies(company_rows.company_verdicts(Inputs(spark, data_dir).companies))
+
+
+def annual_return_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return on equity of every reported year, split into margin, asset turnover and leverage."""
+    return figures.annual_return_drivers(models(spark, data_dir).stg_sec_financials, _conformed_companies(spark, data_dir))
+
+
 def publish_reports(
     spark: SparkSession, data_dir: str, margin: str = "operating_margin", macro: str = "cpi",
     lo: int | None = None, hi: int | None = None,

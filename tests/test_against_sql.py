@@ -10,8 +10,10 @@ import pytest
 
 from finpanel import jobs
 from finpanel.operators import (
+    candidates_sql,
     companies_sql,
     durability_sql,
+    figures_sql,
     history_sql,
     ingest_sql,
     panel_sql,
@@ -106,6 +108,9 @@ CASES = {
     "trailing_year_profitability": trailing_sql.TRAILING_YEAR_PROFITABILITY_SQL,
     "publish_reports": reports_sql.PUBLISH_REPORTS_SQL,
     "unmatched_filers": companies_sql.UNMATCHED_FILERS_SQL,
+    "reconcile_periods": figures_sql.RECONCILE_PERIODS_SQL,
+    "annual_return_drivers": figures_sql.ANNUAL_RETURN_DRIVERS_SQL,
+    "find_tag_candidates": candidates_sql.FIND_TAG_CANDIDATES_SQL,
     "conform_companies": companies_sql.CONFORM_COMPANIES_SQL,
 }
 
