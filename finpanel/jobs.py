@@ -19,8 +19,8 @@ from finpanel.functions.finance import surrogate_key as row_key
 from finpanel.functions.periods import classify_period as period_type
 from finpanel.operators import companies as company_rows
 from finpanel.operators import (
-    candidates, durability, figures, history, ingest, panel, quality, quarantine, reports, resolve, revisions,
-    screening, staging, tagging, trailing,
+    candidates, durability, figures, gaps, history, ingest, panel, peers, quality, quarantine, reports, resolve,
+    revisions, screening, staging, tagging, trailing,
 )
 from finpanel.plans import publishing
 from finpanel.plans import warehouse as wh
@@ -435,6 +435,18 @@ def annual_return_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.annual_return_drivers(models(spark, data_dir).stg_sec_financials, _conformed_companies(spark, data_dir))
 
 
+def match_peers_by_size(spark: SparkSession, data_dir: str, margin: str = "operating_margin") -> DataFrame:
+    """Every cost leader beside the differentiator of the nearest revenue, per quarter."""
+    measures = panel.add_measures(_wide(spark, data_dir))
+    return peers.match_peers_by_size(measures, _conformed_companies(spark, data_dir), margin)
+
+
+def explain_revenue_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarters without revenue inside each company's panel, and why it is missing."""
+    m = models(spark, data_dir)
+    return gaps.explain_revenue_gaps(m.stg_sec_financials, m.reported_facts, m.concept_tags, m.companies)
+
+
 def publish_reports(
     spark: SparkSession, data_dir: str, margin: str = "operating_margin", macro: str = "cpi",
     lo: int | None = None, hi: int | None = None,

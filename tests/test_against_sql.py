@@ -14,9 +14,11 @@ from finpanel.operators import (
     companies_sql,
     durability_sql,
     figures_sql,
+    gaps_sql,
     history_sql,
     ingest_sql,
     panel_sql,
+    peers_sql,
     quality_sql,
     quarantine_sql,
     reports_sql,
@@ -111,6 +113,8 @@ CASES = {
     "reconcile_periods": figures_sql.RECONCILE_PERIODS_SQL,
     "annual_return_drivers": figures_sql.ANNUAL_RETURN_DRIVERS_SQL,
     "find_tag_candidates": candidates_sql.FIND_TAG_CANDIDATES_SQL,
+    "match_peers_by_size": peers_sql.MATCH_PEERS_BY_SIZE_SQL,
+    "explain_revenue_gaps": gaps_sql.EXPLAIN_REVENUE_GAPS_SQL,
     "conform_companies": companies_sql.CONFORM_COMPANIES_SQL,
 }
 
