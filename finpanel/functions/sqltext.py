@@ -27,6 +27,16 @@ ASCII_SPACE_CHARS = " \t\n\r"
 # or the shortest block comment, across lines.  An unclosed `/*` never matches.
 COMMENT_PATTERN = r"(?s)--[^\n]*|/\*.*?\*/"
 
+# What a query text consists of: a closed string literal (two quotes inside stand
+# for one), a number, a word, or any other character but white space.  The
+# possessive repeats keep long literals from using up the matcher's stack.
+TOKEN_PATTERN = (
+    r"'(?:[^']++|'')*+'"
+    r"|[0-9]+(?:\.[0-9]+)?"
+    r"|[A-Za-z_\x{80}-\x{10FFFF}][A-Za-z0-9_\x{80}-\x{10FFFF}]*+"
+    r"|(?s:[^ \t\n\r])"
+)
+
 REASON_EMPTY = "Empty query."
 REASON_MULTIPLE = "Multiple statements are not allowed."
 REASON_NOT_SELECT = "Query must start with SELECT or WITH."
@@ -64,6 +74,19 @@ def statement_body(text: Column) -> Column:
     return F.regexp_replace(cleaned, r";\z", "")
 
 
+def question_shape(text: Column) -> Column:
+    """A query text without what differs between two askings of one question:
+    comments, layout, ASCII letter case, final semicolons and values.  Every
+    literal or number is written `0`, and so is a list of them, however long.
+    Empty for a text without content."""
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    tokens = F.regexp_extract_all(F.translate(strip_sql_comments(text), upper, lower), F.lit(TOKEN_PATTERN), 0)
+    # A quote that never closes is a token of its own, not a literal.
+    written = F.transform(tokens, lambda t: F.when(t.rlike(r"\A(?:[0-9]|'(?s:.))"), F.lit("0")).otherwise(t))
+    one_value = F.regexp_replace(F.array_join(written, " "), r"(?<![^ ])0(?:(?: ,)++ 0)++", "0")
+    return F.regexp_replace(one_value, r"(?:(?:\A| );)++\z", "")
+
+
 def forbidden_words(body: Column, words=FORBIDDEN_SQL_WORDS) -> Column:
     """Sorted distinct forbidden words among the body's runs of ASCII letters
     and underscores, compared in lower case."""

@@ -539,6 +539,11 @@ def screen_sql_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.screen_sql_log(Inputs(spark, data_dir).query_log)
 
 
+def recurring_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Questions that the logged SQL texts ask again with other values, and how often."""
+    return screening.recurring_questions(Inputs(spark, data_dir).query_log)
+
+
 def strip_code_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged SQL texts without an accidental code fence."""
     return screening.strip_code_fences_log(Inputs(spark, data_dir).query_log)

@@ -1,7 +1,8 @@
 """Screening a table of logged SQL texts with column expressions.
 
 The texts are never executed.  Each verdict is a pure function of one text,
-so the job is a narrow projection: it scales with the log and never shuffles.
+so screening is a narrow projection: it scales with the log and never shuffles.
+Only counting recurring questions does, after counting within each task.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from finpanel.defaults import FORBIDDEN_SQL_WORDS
 from finpanel.functions.sqltext import (
     REASON_OK,
+    question_shape,
     reason_from_body,
     statement_body,
     strip_code_fences,
@@ -45,3 +47,24 @@ def screen_sql(log: DataFrame, text_column: str = "sql_text", words=FORBIDDEN_SQ
 def screen_sql_log(log: DataFrame) -> DataFrame:
     """(query_id, ok, reason) for every logged text."""
     return screen_sql(log).select("query_id", "ok", "reason")
+
+
+def recurring_questions(log: DataFrame) -> DataFrame:
+    """Logged queries that ask the same with other values, as one row per
+    question: its first query, how often and by how many users it was asked,
+    and how many of its queries pass the screening.  Texts without content
+    are left out."""
+    asked = screen_sql(log).select(
+        "query_id", "user_name", "ok", question_shape(strip_code_fences(F.col("sql_text"))).alias("question")
+    )
+    return (
+        asked.where(F.col("question") != F.lit(""))
+        .groupBy("question")
+        .agg(
+            F.min("query_id").alias("first_query_id"),
+            F.count(F.lit(1)).alias("n_queries"),
+            F.count_distinct("user_name").alias("n_users"),
+            F.count_if("ok").alias("n_ok"),
+        )
+        .drop("question")
+    )
