@@ -34,8 +34,8 @@ def find_tag_candidates(facts: DataFrame, concept_tags: DataFrame) -> DataFrame:
     tags = concept_tags.select("concept", "metric").distinct()
 
     mapped = numbers.join(tags, "concept")
-    metrics = mapped.groupBy(*PERIOD_KEYS).agg(F.collect_set("metric").alias("metrics"))
     same_value = mapped.groupBy(*PERIOD_KEYS, "value").agg(F.collect_set("metric").alias("equal"))
+    metrics = same_value.groupBy(*PERIOD_KEYS).agg(F.array_distinct(F.flatten(F.collect_set("equal"))).alias("metrics"))
     unmapped = numbers.join(tags, "concept", "left_anti").distinct()
     concepts = (
         unmapped.join(same_value, [*PERIOD_KEYS, "value"], "left")
