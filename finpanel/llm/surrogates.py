@@ -132,7 +132,8 @@ def draw(key: str, kind: Column, value: Column, attempt: int) -> Column:
 
     Numbers, codes and mail users keep their punctuation and the place of letters and
     digits, card numbers their check sum, phone and account numbers their country code or leading 0; mail domains become reserved ones. Names keep script
-    and gender; surnames grow by a syllable with each draw, so there is always a free one.
+    and gender; surnames grow by a syllable and given names by a further name with each draw,
+    so there is always a free one.
     """
     scrambled = _scrambled(key, value, attempt)
     country = F.regexp_extract(value, rf"^(?:\+\d{{1,3}}(?=[ \u00a0.(/-])|\+{COUNTRY}|\(?0|[A-Z]{{2}}(?=\d\d))", 0)
@@ -146,8 +147,8 @@ def draw(key: str, kind: Column, value: Column, attempt: int) -> Column:
         here = value.rlike(letters)
         for gender in TITLES:
             options = GIVEN[gender, script]
-            ending = F.lit("") if attempt == 0 else F.concat(F.lit("-"), _choice(options, _number(key, value, attempt, 1, len(options))))
-            found = found.when((kind == gender) & here, F.concat(_choice(options, _number(key, value, attempt, 0, len(options))), ending))
+            names = [_choice(options, _number(key, value, attempt, i, len(options))) for i in range(1 + attempt)]
+            found = found.when((kind == gender) & here, F.concat_ws("-", *names))
         syllables = [_choice(SYLLABLES[script], _number(key, value, attempt, i, 16)) for i in range(4 + attempt)]
         found = found.when((kind == "surname") & here, F.initcap(F.concat(*syllables)))
     return found.otherwise(scrambled)
@@ -196,19 +197,16 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     """(kind, value, surrogate) for distinct entities (kind, value), no two surrogates of a kind alike.
 
     A surrogate must neither be an entity's own value nor another's surrogate. Of entities
-    that draw the same one the smallest keeps it, and the others draw again. Given names are
-    few and say nothing alone, so they may repeat; the surname tells people apart.
+    that draw the same one the smallest keeps it, and the others draw again.
     """
-    given = F.col("kind").isin(*TITLES)
     open_, done, attempt = entities, None, 0
     while True:
         drawn = stored(open_.withColumn("surrogate", draw(key, F.col("kind"), F.col("value"), attempt)), "drawn")
-        first = drawn.where(~given).groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
+        first = drawn.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))
         taken = entities.select("kind", F.col("value").alias("surrogate"))
         if done is not None:
             taken = taken.union(done.select("kind", "surrogate"))
-        won = first.join(taken, ["kind", "surrogate"], "left_anti").select("kind", "value", "surrogate").union(drawn.where(given).select("kind", "value", "surrogate"))
-        won = stored(won, "surrogates")
+        won = stored(first.join(taken, ["kind", "surrogate"], "left_anti").select("kind", "value", "surrogate"), "surrogates")
         done = won if done is None else done.union(won)
         open_ = stored(drawn.select("kind", "value").join(won, ["kind", "value"], "left_anti"), "undecided")
         attempt += 1

@@ -150,6 +150,14 @@ def test_people_without_a_title_are_found_by_their_given_names(spark):
     assert not re.search("Smith|Anna", found[-2]) and found[-1] == texts[-1]
 
 
+def test_different_given_names_get_different_surrogates(spark):
+    """Made-up persons with more given names than there are simple surrogates, some of them surrogates themselves."""
+    given = "Ada Clara Elena Greta Ines Julia Laura Marta Nora Olivia Paula Rosa Sara Tessa Vera Zoe Anna Berta Doris Edith Frida Gerda Hilda Irma".split()
+    docs = spark.createDataFrame([(i, f"Mrs. {g} Bell") for i, g in enumerate(given * 2)], "doc_id long, text string")
+    found = [r["text"].split()[1] for r in replace_personal_data(docs, "key").orderBy("doc_id").collect()]
+    assert found[: len(given)] == found[len(given) :] and len(set(found)) == len(given) and not set(found) & set(given)
+
+
 def test_people_keep_their_surrogates_wherever_a_text_names_them(spark):
     """Made-up persons."""
     texts = ["Mr. John Smith called. Smith said that John Smith's car, not Smithson's, is Smith's.", "Dr. Ada Quill and Prof. Brandt met. Quill left.", "See you.\nBest regards,\nJane Doerr", "Frau Dr. Eva Lindt. Lindt!"]
