@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from finpanel.llm.storage import stored
 
 NO_WORD = r"[^\p{L}\p{N}]+"
+#: How many short hashes of keys there are: a table of all of them fits in any task's memory.
+SHORT_HASHES = 1 << 22
 
 
 def words(text: Column) -> Column:
@@ -71,6 +73,17 @@ def window_similarities(places: DataFrame) -> DataFrame:
     return held.select("key", "item", "first_word", (F.col("common") / (F.col("own") + F.col("item_weight") - F.col("common"))).alias("similarity"))
 
 
+def of_keys(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of `texts` whose key is in `keys`, without a shuffle of all texts.
+
+    Short hashes of the keys are few enough for every task, however many keys there are.
+    They leave little more than the wanted rows, and these are compared by the whole key.
+    """
+    short = F.pmod(F.xxhash64("key"), F.lit(SHORT_HASHES)).cast("int").alias("short")
+    likely = texts.select("*", short).join(F.broadcast(keys.select(short).distinct()), "short", "left_semi").drop("short")
+    return likely.join(keys, "key", "left_semi")
+
+
 def benchmark_matches(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -101,7 +114,7 @@ def benchmark_matches(
     found = with_value(texts, "doc_words", words(F.col("doc_text"))).select("id", "key", F.explode(shingles("doc_words", shingle_words, F.xxhash64)).alias("shingle")).join(rare, "shingle")
     pairs = stored(found.select("id", "key", "item").distinct(), "benchmark-pairs")
 
-    held = texts.select("key", "doc_text").join(pairs.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+    held = of_keys(texts.select("key", "doc_text"), pairs.select("key").distinct()).dropDuplicates(["key"])
     runs = with_value(held, "doc_words", words(F.col("doc_text"))).select("key", F.posexplode(shingles("doc_words", shingle_words, weighed)).alias("at", "run")).select("key", "at", "run.*")
     previous = F.lag("at").over(Window.partitionBy("key", "shingle").orderBy("at"))
     compared = runs.withColumn("previous", previous).join(pairs.select("key", "item").distinct(), "key").join(sizes, "item")

@@ -154,6 +154,18 @@ def test_leaked_items_are_found_and_their_documents_go(spark, docs, no_docs):
     assert drop_contaminated(docs, benchmark.limit(0)).count() == docs.count()
 
 
+def test_only_texts_that_may_hold_an_item_are_shuffled(spark, docs):
+    """Also where nothing is small enough to be broadcast by itself."""
+    benchmark = spark.createDataFrame([(1, made_text(random.Random(9), 30))], "item_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = benchmark_matches(docs, benchmark)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert re.search("BroadcastHashJoin .*LeftSemi", plan)
+
+
 def plain_similarity(text: str, item: str) -> float:
     """The highest similarity with `item` of all windows as long as it."""
 
