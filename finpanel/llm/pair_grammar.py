@@ -13,8 +13,8 @@ import numpy as np
 
 MAGIC = b"IDGR"
 HEADER = struct.Struct("<4sIIQQBI")
-#: Slots of the pair table; a pair that finds its slot taken waits for the next round.
-SLOT_BITS = 21
+#: Slots of the pair table, which should fit in a core's cache; a pair that finds its slot taken waits for the next round.
+SLOT_BITS = 19
 
 
 def _apart(places: np.ndarray) -> np.ndarray:

@@ -8,10 +8,12 @@ import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import accumulate, chain
 from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +33,13 @@ PIECE = re.compile(r"\n|'(?:s|t|re|ve|m|ll|d)|[^\W\d_²³¹¼½¾]+|[\d²³¹¼
 UNUSUAL = re.compile("[^\n -~\xa0-\u052f\u2010-\u2027\u20ac]|<\\|")
 
 
+def runs(numbers: np.ndarray, bounds: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sequences at these places in a row, and where each of them ends; sequence i is `numbers` from bound i to the next."""
+    starts, lengths = bounds[places], np.diff(bounds)[places]
+    own = np.cumsum(lengths)
+    return numbers[np.repeat(starts - own + lengths, lengths) + np.arange(lengths.sum())], own
+
+
 class Sequences:
     """Many short sequences of numbers, found again by their place."""
 
@@ -42,12 +51,14 @@ class Sequences:
         self.ends.append(len(self.pool))
         return len(self.ends) - 2
 
+    def add_all(self, sequences: list[list[int]]) -> range:
+        first = len(self.ends) - 1
+        self.ends.extend(accumulate(map(len, sequences), initial=self.ends.pop()))
+        self.pool.extend(chain.from_iterable(sequences))
+        return range(first, first + len(sequences))
+
     def joined(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The sequences at these places in a row, and where each of them ends."""
-        ends = np.array(self.ends)
-        starts, lengths = ends[places], ends[places + 1] - ends[places]
-        own = np.cumsum(lengths)
-        return np.array(self.pool)[np.repeat(starts - own + lengths, lengths) + np.arange(lengths.sum())], own
+        return runs(np.array(self.pool), np.array(self.ends), places)
 
 
 class WordEncoder:
@@ -67,6 +78,9 @@ class WordEncoder:
         self.words: dict[bytes, int] = {}
         self.pieces: dict[str, int] = {}
         self.pieces_of_words, self.ids_of_pieces = Sequences(), Sequences()
+        # Splitting leaves an empty word where a text begins or ends with white space.
+        self.words[b""] = self.pieces_of_words.add([])
+        self.pieces["\n"] = self.ids_of_pieces.add([])
 
     def learn(self, words: list[bytes]) -> None:
         """Remember the pieces of new words."""
@@ -82,31 +96,35 @@ class WordEncoder:
             words, text = usual, b"\n".join(usual).decode("utf-8", "replace")
         # Capital sigma is lowered without regard to its place in the word.
         pieces = PIECE.findall(normalize("NFC", text).replace("Σ", "σ").lower())
-        for piece in set(pieces).difference(self.pieces):
-            plain = piece if piece.isascii() else self.bytes.pre_tokenize_str(piece)[0][0]
-            self.pieces[piece] = self.ids_of_pieces.add([] if piece == "\n" else [t.id for t in self.model.tokenize(plain)])
+        if new := list(set(pieces).difference(self.pieces, "\n")):
+            # The characters that stand for the pieces' bytes; a line feed's is between the pieces.
+            plain = self.bytes.pre_tokenize_str("\n".join(new))[0][0].split("Ċ")
+            tokenize = self.model.tokenize
+            self.pieces.update(zip(new, self.ids_of_pieces.add_all([[t.id for t in tokenize(piece)] for piece in plain]), strict=True))
         # The line feed behind a word stays with it, as a piece without ids.
         found = np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces))
         if words:
-            ends = np.append(np.flatnonzero(found == self.pieces.get("\n", -1)) + 1, len(found)) + len(self.pieces_of_words.pool)
+            ends = np.append(np.flatnonzero(found == self.pieces["\n"]) + 1, len(found)) + len(self.pieces_of_words.pool)
             first = len(self.pieces_of_words.ends) - 1
             self.pieces_of_words.pool.frombytes(found.tobytes())
             self.pieces_of_words.ends.frombytes(ends.astype(np.int64).tobytes())
             self.words.update(zip(words, range(first, first + len(words)), strict=True))
 
-    def encode(self, texts: list[bytes], end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """All texts' ids in a row, `end_id` after each text, and where each text ends."""
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """All binary texts' ids in a row, `end_id` after each text, and where each text ends. Null texts are empty."""
         if len(self.words) > self.most:
             self.forget()
-        words, counts = [], []
-        for text in texts:
-            words += text.split()
-            counts.append(len(words))
-        if new := list(set(words).difference(self.words)):
+        # The texts are seen as strings without a check, since they may hold bytes that are no characters.
+        words = pc.ascii_split_whitespace(texts.fill_null(b"").cast(pa.large_binary()).view(pa.large_string()))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+        if new := [word for word in distinct if word not in self.words]:
             self.learn(new)
-        pieces, piece_ends = self.pieces_of_words.joined(np.fromiter(map(self.words.__getitem__, words), np.int64, len(words)))
+        pieces, piece_ends = self.pieces_of_words.joined(np.fromiter(map(self.words.__getitem__, distinct), np.int64, len(distinct)))
         ids, id_ends = self.ids_of_pieces.joined(pieces)
-        text_ends = np.append(0, id_ends)[np.append(0, piece_ends)[np.array(counts, np.int64)]]
+        bounds = np.append(0, id_ends)[np.append(0, piece_ends)]
+        ids, word_ends = runs(ids.astype(np.uint32), bounds, coded.indices.to_numpy())
+        text_ends = np.append(0, word_ends)[np.cumsum(words.value_lengths().to_numpy())]
         return np.insert(ids, text_ends, end_id), text_ends + np.arange(1, len(texts) + 1)
 
 
@@ -152,7 +170,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, id_col:
             for batch in batches:
                 for start in range(0, len(batch), 1_000):
                     own = batch.slice(start, 1_000)
-                    ids, ends = encoder.encode([x or b"" for x in own.column(1).to_pylist()], end_id)
+                    ids, ends = encoder.encode(own.column(1), end_id)
                     waiting.append((own.column(0).fill_null(NO_ID).to_numpy(), ids, ends))
                     if sum(len(x[1]) for x in waiting) >= segment_ids:
                         close_segment()

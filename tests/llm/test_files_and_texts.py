@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +20,7 @@ from finpanel.llm.main_text import main_text
 from finpanel.llm.pair_grammar import Segment, pack
 from finpanel.llm.queries import tokenizer_file
 from finpanel.llm.surrogates import replace_personal_data
-from finpanel.llm.token_files import read_token_files, write_token_files
+from finpanel.llm.token_files import WordEncoder, read_token_files, write_token_files
 from finpanel.llm.warc_bundles import read_bundles, read_record, write_bundles
 
 needs_tokenizer = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer folder is named")
@@ -35,6 +36,26 @@ def test_segments_give_back_every_document():
         assert segment.document(i).tolist() == texts[i].tolist() and segment.length(i) == len(texts[i])
 
 
+@needs_tokenizer
+def test_repeated_words_are_looked_up_once():
+    """Made-up texts with outer white space, without words, and with a byte that is no character."""
+
+    class Counted(dict):
+        lookups = 0
+
+        def __getitem__(self, word):
+            self.lookups += 1
+            return super().__getitem__(word)
+
+    texts = [b" so it goes\n", b"", None, b"\t \n", "Stra\u00dfe 12, it's  \u041c\u0438\u0440 \u4e16".encode(), b"so \xff it"] * 20
+    encoder, plain = WordEncoder(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
+    encoder.words = Counted(encoder.words)
+    ids, ends = encoder.encode(pa.array(texts, pa.binary()), 1)
+    wanted = [[*plain.encode((t or b"").decode("utf-8", "replace"), add_special_tokens=False).ids, 1] for t in texts]
+    assert [x.tolist() for x in np.split(ids, ends)[:-1]] == wanted
+    assert encoder.words.lookups <= len(encoder.words)
+
+
 @needs_tokenizer
 def test_token_files_hold_what_the_tokenizer_gives(spark):
     rng = random.Random(6)
